@@ -8,6 +8,7 @@ p-values, so the driver loops over distributed fits, never over rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -41,17 +42,27 @@ def glm_fit(df: DataFrame, features: list[str], label: str = "label") -> General
 
 
 def coefficient_rows(model: GeneralizedLinearRegressionModel, features: list[str]) -> list[tuple]:
-    """(term, position, estimate, std_error, z_value, p_value); the intercept comes last."""
+    """(term, position, estimate, std_error, z_value, p_value); the intercept comes last.
+
+    The two-sided normal p-value is erfc(|z| / sqrt(2)), which stays accurate
+    where 2 * (1 - cdf(|z|)) underflows to zero.
+    """
     s = model.summary
     estimates = list(model.coefficients) + [model.intercept]
     terms = list(features) + ["intercept"]
-    ses, zs, ps = s.coefficientStandardErrors, s.tValues, s.pValues
+    ses, zs = s.coefficientStandardErrors, s.tValues
     return [
-        (terms[i], i, float(estimates[i]), float(ses[i]), float(zs[i]), float(ps[i]))
+        (terms[i], i, float(estimates[i]), float(ses[i]), float(zs[i]), two_sided_p(float(zs[i])))
         for i in range(len(terms))
     ]
 
 
+def two_sided_p(z: float) -> float:
+    if math.isnan(z):
+        return float("nan")
+    return math.erfc(abs(z) / math.sqrt(2.0))
+
+
 def glm_coefficients(spark: SparkSession, model: GeneralizedLinearRegressionModel, features: list[str]) -> DataFrame:
     return spark.createDataFrame(coefficient_rows(model, features), COEFFICIENT_SCHEMA)
 

@@ -24,9 +24,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as a plain string, for TRIM.
+ASCII_SPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def trim_space(c: str | Column) -> Column:
     """Remove surrounding ASCII white space."""
-    return F.regexp_replace(_col(c), f"^{ASCII_SPACE}+|{ASCII_SPACE}+\\z", "")
+    return F.trim(_col(c), F.lit(ASCII_SPACE_CHARS))
 
 
 def parses_as_number(c: str | Column) -> Column:
@@ -34,10 +38,15 @@ def parses_as_number(c: str | Column) -> Column:
     return trim_space(c).rlike(NUMBER_PATTERN)
 
 
-def parse_float(c: str | Column, dtype: str = "float") -> Column:
-    """The value as a 32-bit float (or ``dtype``); null when it is not a number."""
+def parse_float(c: str | Column, dtype: str = "float", keep_nan: bool = True) -> Column:
+    """The value as a 32-bit float (or ``dtype``); null when it is not a number.
+
+    With ``keep_nan=False`` a NaN also becomes null, so a cleaning filter needs
+    a single null test per column.
+    """
     trimmed = trim_space(c)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(dtype))
+    parsed = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(dtype))
+    return parsed if keep_nan else F.nanvl(parsed, F.lit(None).cast(dtype))
 
 
 def null_if_sentinel(c: str | Column, sentinel: str = "NA") -> Column:

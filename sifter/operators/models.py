@@ -7,6 +7,8 @@ parameters travel to and from the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -56,6 +58,17 @@ def logistic(
     )
 
 
+def fit_all(estimators: list, train: DataFrame, parallelism: int | None = None) -> list:
+    """Fit independent estimators on one persisted table, several at a time.
+
+    Each fit runs its own Spark jobs; running them concurrently keeps the
+    cluster busy between the small per-iteration jobs of any single solver.
+    """
+    workers = parallelism or max(1, len(estimators))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda e: e.fit(train), estimators))
+
+
 def logistic_fit(train: DataFrame, label: str, features: str = "features", threshold: float = 0.5) -> LogisticRegressionModel:
     """Unpenalised maximum-likelihood logistic model."""
     return logistic(label, features, reg=0.0, threshold=threshold).fit(train)

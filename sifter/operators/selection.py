@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sifter.operators.features import assemble_features
+from sifter.operators.partitioning import persist_spread
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -109,7 +109,7 @@ def backward_elimination(
     df: DataFrame, features: list[str], label: str = "label", alpha: float = 0.05
 ) -> Elimination:
     """Refit and drop the least significant feature while its p-value exceeds ``alpha``."""
-    data = df.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = persist_spread(df.select(*features, label))
     result = Elimination()
     remaining = list(features)
     try:

@@ -34,6 +34,7 @@ from sifter.operators.models import (
     positive_probability,
     random_forest,
 )
+from sifter.operators.partitioning import persist_spread, spread
 from sifter.session import run_folder
 from sifter.sources.tables import CENSUS_COLUMNS, read_table, table_path
 
@@ -58,15 +59,12 @@ def clean_census(raw: DataFrame, keep_class: bool = False) -> DataFrame:
     """Five float numbers, seven raw categories and ``band`` (and raw ``class`` if asked)."""
     complete = raw.dropna(how="any", subset=CENSUS_COLUMNS)
     parsed = complete.select(
-        *[parse_float(c).alias(c) for c in NUMERIC],
+        *[parse_float(c, keep_nan=False).alias(c) for c in NUMERIC],
         *CATEGORICAL,
         band().alias("band"),
         *(["class"] if keep_class else []),
     )
-    ok = F.lit(True)
-    for c in NUMERIC:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
-    return parsed.where(ok)
+    return parsed.dropna(how="any", subset=NUMERIC)
 
 
 def _tables(folder: str) -> tuple[str, str]:
@@ -74,9 +72,10 @@ def _tables(folder: str) -> tuple[str, str]:
 
 
 def clean_pair(spark: SparkSession, train_path: str, test_path: str, keep_class: bool = False):
+    """Clean rows of both tables, each spread over the cluster before parsing."""
     return (
-        clean_census(read_census(spark, train_path), keep_class),
-        clean_census(read_census(spark, test_path), keep_class),
+        clean_census(spread(read_census(spark, train_path)), keep_class),
+        clean_census(spread(read_census(spark, test_path)), keep_class),
     )
 
 
@@ -202,7 +201,7 @@ def prepare(spark: SparkSession, train_path: str, test_path: str) -> Prepared:
     The prepared training table is persisted once for every fit that follows.
     """
     train, test = clean_pair(spark, train_path, test_path)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = persist_spread(train)
     indexer = fit_category_indexer(train, CODED)
     train_vec = assemble_features(code(train, indexer), FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     train_vec.count()
@@ -307,7 +306,7 @@ def income_linear_per_table(spark: SparkSession, tables: str) -> DataFrame:
     """Linear model with each table coded by dictionaries fitted on that table itself."""
     train, test = clean_pair(spark, *_tables(tables), keep_class=True)
     cols = [*CATEGORICAL, "class"]
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = persist_spread(train)
 
     def own_codes(df: DataFrame) -> DataFrame:
         coded = apply_category_indexer(fit_category_indexer(df, cols), df).withColumnRenamed("class_index", "label")

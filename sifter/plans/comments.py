@@ -35,7 +35,8 @@ from sifter.operators.features import (
 )
 from sifter.operators.joins import join_scores
 from sifter.operators.metrics import roc_auc
-from sifter.operators.models import logistic, positive_probability
+from sifter.operators.models import fit_all, logistic, positive_probability
+from sifter.operators.partitioning import persist_spread, spread
 from sifter.operators.sampling import limit_rows
 from sifter.operators.upsert import upsert_by_key
 from sifter.session import run_folder
@@ -127,7 +128,7 @@ def fit_tfidf(train: DataFrame, num_features: int = NUM_FEATURES, keep: list[str
     """Fit hashing and IDF on ``train``; return (stages, persisted features, n_docs)."""
     keep = keep or []
     htf = hashing_tf("tokens", "tf", num_features)
-    tf = htf.transform(with_tokens(train).select("tokens", *keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    tf = persist_spread(htf.transform(with_tokens(spread(train)).select("tokens", *keep)))
     idf_model = idf_estimator("tf", "features").fit(tf)
     feats = idf_model.transform(tf).select("features", *keep).persist(StorageLevel.MEMORY_AND_DISK)
     n_docs = feats.count()
@@ -152,8 +153,8 @@ def fit_text_models(
         data = feats
         if fit_rows is not None:
             data = stages[1].transform(stages[0].transform(with_tokens(fit_rows))).select("features", *labels)
-            data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        models = [logistic(lab, reg=reg, prefix=f"{lab}_").fit(data) for lab in labels]
+            data = persist_spread(data)
+        models = fit_all([logistic(lab, reg=reg, prefix=f"{lab}_") for lab in labels], data)
         if fit_rows is not None:
             data.unpersist()
     finally:

@@ -31,6 +31,7 @@ from sifter.operators.selection import (
     glm_fit,
     glm_fit_statistics,
 )
+from sifter.operators.partitioning import persist_spread
 from sifter.session import run_folder
 from sifter.sources.tables import HEART_COLUMNS, HEART_FEATURES, read_table, table_path
 
@@ -60,7 +61,7 @@ def clean_heart(raw: DataFrame, keep_draw: bool = False) -> DataFrame:
     extra = [split_draw().alias("_draw")] if keep_draw else []
     nulled = raw.select(*[F.when(F.col(c) != SENTINEL, F.col(c)).alias(c) for c in kept], *extra)
     complete = nulled.dropna(how="any", subset=kept)
-    parsed = complete.select(*[parse_float(c).alias(c) for c in kept], *[e for e in (["_draw"] if keep_draw else [])])
+    parsed = complete.select(*[parse_float(c, keep_nan=False).alias(c) for c in kept], *(["_draw"] if keep_draw else []))
     good = parsed.dropna(how="any", subset=kept)
     return good.withColumnRenamed(OUTCOME, "label")
 
@@ -165,7 +166,7 @@ def measure_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 1
 # --- GLM and elimination -------------------------------------------------------
 
 def _persisted_clean(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_heart(read_heart(spark, _table(tables))).persist(StorageLevel.MEMORY_AND_DISK)
+    return persist_spread(clean_heart(read_heart(spark, _table(tables))))
 
 
 def glm_coefficient_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -194,7 +195,7 @@ def elimination_rounds_table(spark: SparkSession, tables: str) -> DataFrame:
 def fit_on_split(clean_with_draw: DataFrame, features: list[str]):
     """Fit an unpenalised logistic model on the training side; return (model, test rows)."""
     train, test = split_heart(clean_with_draw)
-    train_vec = assemble_features(train, features).persist(StorageLevel.MEMORY_AND_DISK)
+    train_vec = persist_spread(assemble_features(train, features))
     model = logistic("label", reg=0.0).fit(train_vec)
     train_vec.unpersist()
     return model, assemble_features(test, features)
@@ -226,7 +227,7 @@ def select_and_sweep(spark: SparkSession, input_path: str):
     Returns (metrics table, elimination result); raises when no feature survives.
     """
     raw = read_heart(spark, input_path)
-    clean = clean_heart(raw, keep_draw=True).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = persist_spread(clean_heart(raw, keep_draw=True))
     result = backward_elimination(clean.drop("_draw"), FEATURES, "label")
     log.info("elimination order: %s", [d[0] for d in result.dropped])
     log.info("surviving features: %s", result.survivors)
@@ -243,7 +244,7 @@ def risk_selection_sweep(spark: SparkSession, tables: str) -> DataFrame:
 def risk_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Holdout rows scored by a logistic model on the surviving features; written as a table."""
     raw = read_heart(spark, _table(tables))
-    clean = clean_heart(raw, keep_draw=True).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = persist_spread(clean_heart(raw, keep_draw=True))
     survivors = backward_elimination(clean.drop("_draw"), FEATURES, "label").survivors
     if not survivors:
         raise ValueError("backward elimination removed every feature; no model can be fitted")

@@ -50,6 +50,11 @@ from sifter.sources.tables import (
 
 LABELS = COMMENT_LABELS
 REG = 0.1
+# The wide text models converge to about six significant digits at MLlib's
+# default tolerance; tighter settings cost a quarter more passes for nothing
+# visible in the probabilities.
+TEXT_MAX_ITER = 100
+TEXT_TOL = 1e-6
 COMPACT_FEATURES = 4096
 TRIAL_ROWS = 5000
 
@@ -154,7 +159,10 @@ def fit_text_models(
         if fit_rows is not None:
             data = stages[1].transform(stages[0].transform(with_tokens(fit_rows))).select("features", *labels)
             data = persist_spread(data)
-        models = fit_all([logistic(lab, reg=reg, prefix=f"{lab}_") for lab in labels], data)
+        estimators = [
+            logistic(lab, reg=reg, prefix=f"{lab}_", max_iter=TEXT_MAX_ITER, tol=TEXT_TOL) for lab in labels
+        ]
+        models = fit_all(estimators, data)
         if fit_rows is not None:
             data.unpersist()
     finally:

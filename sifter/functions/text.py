@@ -25,13 +25,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sifter.functions.parsing import ASCII_SPACE, ASCII_SPACE_CHARS
+
 # The hash UDFs need only NumPy and PyArrow on executors: ship this module's
 # code with them instead of requiring the package to be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The six ASCII white-space characters: space, tab, line feed, vertical tab,
-# form feed and carriage return.
-ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 NUM_FEATURES = 262144
 HASH_SEED = 42
@@ -40,8 +39,7 @@ HASH_SEED = 42
 def tokenize(text: str | Column) -> Column:
     """Lower-cased tokens of ``text``; null for null text."""
     text = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, f"{ASCII_SPACE}+\\z", "")
+    stripped = F.rtrim(F.lower(text), F.lit(ASCII_SPACE_CHARS))
     return (
         F.when(text.isNull(), F.lit(None))
         .when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))

@@ -33,8 +33,13 @@ def filter_valid_labels(
     allowed: tuple[str, ...] = ("0", "1"),
     required: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Rows whose labels are all exactly an allowed string and whose required fields are set."""
-    return df.where(labels_valid(labels, allowed) & fields_present(list(required)))
+    """Rows whose labels are all exactly an allowed string and whose required fields are set.
+
+    Written as plain ``IN`` tests (a null fails them), so they reach the scan as
+    pushed filters.
+    """
+    in_allowed = _all([F.col(c).isin(*allowed) for c in labels])
+    return df.where(in_allowed & fields_present(list(required)))
 
 
 def label_rejects(

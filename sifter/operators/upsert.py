@@ -1,37 +1,54 @@
-"""Keyed merges into a Parquet table.
-
-``upsert_by_key`` replaces the rows of keys present in an update and keeps all
-other rows, so rerunning the same update leaves the table unchanged.  The
-merged result is checkpointed to the session's shared checkpoint folder
-before the table is rewritten: that cuts the plan's dependence on the files
-being replaced, and a lost executor recomputes from the checkpoint, not from
-half-written output.  The anti-join shuffles keys only.
+"""Keyed merges into a versioned Parquet table.
+
+A keyed table is a folder of versions ``v=1``, ``v=2``, ...; each merge writes
+the next version and never touches earlier ones, so a merge that dies midway
+leaves the last committed version (the newest with a ``_SUCCESS`` marker) as
+the table.  ``upsert_by_key`` replaces the rows of keys present in an update
+and keeps all other rows, so rerunning the same update yields the same table.
+The anti-join shuffles keys only.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sifter.session import checkpoint_root
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+
+def versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """(all version numbers, committed version numbers) under ``path``, ascending."""
+    jvm, root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return [], []
+    found, committed = [], []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            found.append(int(name[2:]))
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                committed.append(int(name[2:]))
+    return sorted(found), sorted(committed)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of the keyed table, or None if there is none."""
+    _, committed = versions(spark, path)
+    return spark.read.parquet(f"{path}/v={committed[-1]}") if committed else None
 
 
 def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Merge ``updates`` (one row per key) into the table at ``path``; return the new table."""
-    checkpoint_root(spark)
-    current = read_if_exists(spark, path)
+    """Merge ``updates`` (one row per key) into the keyed table at ``path``; return the new version."""
+    found, _ = versions(spark, path)
+    current = read_latest(spark, path)
     if current is None:
         merged = updates
     else:
         kept = current.join(updates.select(*key), key, "left_anti")
         merged = updates.unionByName(kept.select(*updates.columns))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    target = f"{path}/v={(found[-1] + 1) if found else 1}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target)

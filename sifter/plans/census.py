@@ -84,7 +84,7 @@ def clean_pair(spark: SparkSession, train_path: str, test_path: str, keep_class:
 def ingest(spark: SparkSession, train_path: str, test_path: str, output_path: str) -> DataFrame:
     train, test = clean_pair(spark, train_path, test_path)
     both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    both.select("split", *NUMERIC, *CATEGORICAL, "band").write.mode("overwrite").parquet(output_path)
+    both.select("split", *NUMERIC, *CATEGORICAL, "band").write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -14,6 +14,7 @@ holding ``comment_train.parquet`` and ``comment_test.parquet``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -184,14 +185,14 @@ def score_comments(
 ) -> DataFrame:
     """Score every complete test comment per label and upsert the scores by id.
 
-    Rejected training rows go to ``quarantine_path`` (default: beside the
-    output).  Test rows are reduced to one text per id (the greatest) before
+    Rejected training rows go to a new ``run=<id>`` folder of
+    ``quarantine_path`` (default: beside the output).  Test rows are reduced to one text per id (the greatest) before
     scoring, so the table holds one row per id; rerunning replaces those rows.
     """
     raw_train = read_train(spark, train_path)
     raw_test = read_test(spark, test_path)
     quarantine_path = quarantine_path or output_path.rstrip("/") + "_quarantine"
-    train_rejects(raw_train, labels).write.mode("overwrite").parquet(quarantine_path)
+    train_rejects(raw_train, labels).write.parquet(f"{quarantine_path}/run={uuid.uuid4().hex}")
     models = fit_text_models(clean_train(raw_train, labels), labels, num_features, reg)
     one_per_id = complete_rows(raw_test).groupBy("id").agg(F.max("comment_text").alias("comment_text"))
     scores = models.score(one_per_id, ["id"])
@@ -231,16 +232,16 @@ def score_widen(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_train(spark: SparkSession, train_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     raw = read_train(spark, train_path)
-    clean_train(raw).write.mode("overwrite").parquet(clean_path)
-    train_rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+    clean_train(raw).write.parquet(clean_path)
+    train_rejects(raw).write.parquet(quarantine_path)
     return spark.read.parquet(clean_path)
 
 
 def ingest_test(spark: SparkSession, test_path: str, clean_path: str, quarantine_path: str | None = None) -> DataFrame:
     raw = read_test(spark, test_path)
-    complete_rows(raw).write.mode("overwrite").parquet(clean_path)
+    complete_rows(raw).write.parquet(clean_path)
     if quarantine_path:
-        test_rejects(raw).write.mode("overwrite").parquet(quarantine_path)
+        test_rejects(raw).write.parquet(quarantine_path)
     return spark.read.parquet(clean_path)
 
 

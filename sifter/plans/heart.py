@@ -74,7 +74,7 @@ def split_heart(clean_with_draw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Clean the study table and write it."""
-    clean_heart(read_heart(spark, input_path)).write.mode("overwrite").parquet(output_path)
+    clean_heart(read_heart(spark, input_path)).write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sifter.operators.models import logistic
+from sifter.operators.upsert import read_latest
 from sifter.plans import census
 from sifter.plans.comments import clean_train, fit_text_models, read_train
 from sifter.session import run_folder
@@ -47,7 +48,7 @@ def comment_score_stream(spark: SparkSession, tables: str) -> DataFrame:
             spark, models, table_path(tables, "comment_test"), f"{out}/scores", f"{out}/checkpoint"
         )
     )
-    return spark.read.parquet(f"{out}/scores")
+    return read_latest(spark, f"{out}/scores")
 
 
 def census_test_stream_accuracy(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,4 +60,4 @@ def census_test_stream_accuracy(spark: SparkSession, tables: str) -> DataFrame:
             spark, prepared, model, table_path(tables, "census_test"), f"{out}/totals", f"{out}/checkpoint"
         )
     )
-    return spark.read.parquet(f"{out}/totals")
+    return read_latest(spark, f"{out}/totals")

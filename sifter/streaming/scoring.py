@@ -50,7 +50,8 @@ def census_accuracy_stream(
     """Running (rows, correct, accuracy) of ``model`` on arriving census records.
 
     The counts are a global streaming aggregation whose state lives in the
-    checkpoint; each micro-batch rewrites the one-row result table.
+    checkpoint; each micro-batch writes the one-row result as a new version of
+    ``output_path`` (read it with ``sifter.operators.upsert.read_latest``).
     """
     raw = stream_table(spark, source, CENSUS_COLUMNS, files_per_trigger)
     coded = assemble_features(census.code(census.clean_census(raw), prepared.indexer), census.FEATURES)
@@ -60,7 +61,8 @@ def census_accuracy_stream(
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
         totals = batch.select("rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"))
-        totals.coalesce(1).write.mode("overwrite").parquet(output_path)
+        # One version per micro-batch; a replayed batch rewrites only its own version.
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/v={batch_id + 1}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_totals)
     return start(writer, checkpoint, available_now)

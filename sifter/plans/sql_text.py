@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments used by the reference SQL of the jobs."""
+"""Shared DuckDB SQL fragments for the statements of what the jobs return."""
 
 from __future__ import annotations
 

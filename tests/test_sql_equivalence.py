@@ -1,4 +1,4 @@
-"""Each job that SQL can state is compared with its DuckDB reference SQL.
+"""Each job that SQL can state is compared with the DuckDB SQL written for it.
 
 Runs on the sf0.01 tables and on the small tables full of nulls, repeats and
 repeated keys.

@@ -27,6 +27,8 @@ CAPACITY = 2048
 END_ID = 0
 FITTING_STEPS = 150
 PIECES_PER_SLICE = 8192
+#: Pieces that a task hands on at a time.
+PIECES_AT_ONCE = 2000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -167,15 +169,18 @@ def tokenised_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = TextEncoder(tokenizer), np.array([END_ID], ID).tobytes()
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         for rows in batches:
             found = []
             for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"].to_list()), strict=True):
+                if len(found) >= PIECES_AT_ONCE:
+                    yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
+                    found = []
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), capacity * ID.itemsize)):
                     own = ids[start : start + capacity * ID.itemsize]
                     row = (doc_id, piece, start // ID.itemsize, len(own) // ID.itemsize, zlib.crc32(own))
                     found.append((*row, np.frombuffer(own, ID).astype(np.int32)) if with_ids else row)
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
             yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tables.whole_text().alias("text"))

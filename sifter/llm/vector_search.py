@@ -20,7 +20,7 @@ from sifter.llm import tables
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 2048
 #: Queries whose dense score arrays are held at once.
-QUERIES_AT_ONCE = 128
+QUERIES_AT_ONCE = 64
 #: Components beyond this have no exact score in 64 bits.
 LARGEST = 2**25
 
@@ -42,6 +42,11 @@ def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return np.stack([np.pad(v, (0, width - len(v))) for v in vectors])
 
 
+def longest(vectors: np.ndarray) -> float:
+    """The greatest Euclidean length of any row."""
+    return float(np.sqrt(np.square(vectors, dtype=float).sum(axis=1).max(initial=0)))
+
+
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's k best candidates of one block; ties go to the smaller id."""
     if queries.empty or candidates.empty:
@@ -50,10 +55,11 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     ids = candidates["vec_id"].to_numpy()
     width = max(candidates["vector"].map(len).max(), queries["vector"].map(len).max())
     weights, asked = as_matrix(candidates["vector"], width), as_matrix(queries["vector"], width)
-    largest = int(np.abs(weights).max(initial=0)) * int(np.abs(asked).max(initial=0)) * max(width, 1)
-    kind = np.int32 if largest < 2**31 else np.int64
+    # No sum of products exceeds the product of the lengths, so short numbers do for short vectors.
+    largest = longest(weights) * longest(asked)
+    kind = np.int16 if largest < 2**15 - 1 else np.int32 if largest < 2**31 - 1 else np.int64
     postings = [np.flatnonzero(weights[:, term]) for term in range(width)]
-    weights, asked = weights.astype(kind), asked.astype(kind)
+    weights, asked = np.asfortranarray(weights, kind), asked.astype(kind)
     query_ids, found = queries["query_id"].to_numpy(), []
     for start in range(0, len(asked), QUERIES_AT_ONCE):
         rows, own = asked[start : start + QUERIES_AT_ONCE], query_ids[start : start + QUERIES_AT_ONCE]
@@ -62,8 +68,9 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
             using = np.flatnonzero(rows[:, term])
             if held.size == 0 or using.size == 0:
                 continue
-            if using.size == len(rows):
-                scores[held] += weights[held, term][:, None] * rows[:, term]
+            if 2 * held.size * using.size > scores.size:
+                # So many postings that adding the zeros between them is cheaper than skipping them.
+                scores += weights[:, term, None] * rows[:, term]
             else:
                 scores[np.ix_(held, using)] += weights[held, term][:, None] * rows[using, term]
         for query, column in zip(own, np.ascontiguousarray(scores.T), strict=True):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.llm import tables
-from sifter.llm.tokenizing import ID, TextEncoder, tokenizer_file
+from sifter.llm.tokenizing import ID, text_encoder, tokenizer_file
 
 CAPACITY = 2048
 END_ID = 0
@@ -168,7 +168,7 @@ def tokenised_pieces(
     """Cut each document's ids, with the end id after them, into pieces of at most ``capacity``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([END_ID], ID).tobytes()
+        encoder, end = text_encoder(tokenizer), np.array([END_ID], ID).tobytes()
         names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
         for rows in batches:
             found = []

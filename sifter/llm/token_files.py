@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.llm import range_coder, tables
-from sifter.llm.tokenizing import ID, TextEncoder, tokenizer_file
+from sifter.llm.tokenizing import ID, text_encoder, tokenizer_file
 from sifter.session import run_folder
 
 END_ID = 1
@@ -65,7 +65,7 @@ def write_token_files(
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], ID).tobytes()
+        encoder, end = text_encoder(tokenizer), np.array([end_id], ID).tobytes()
         part, segment, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         columns = [column.split()[0] for column in SEGMENT_SCHEMA.split(", ")]
         for rows in batches:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -14,6 +16,8 @@ CHARACTERS_AT_ONCE = 1_000_000
 #: Control characters that Python takes for white space and tokenizers do not.
 UNCLEAR_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 ID = np.dtype("<u4")
+#: An English word with signs behind it, the most common form of a word in a text.
+WORD_AND_SIGNS = re.compile(r"([A-Za-z]+)([^\w\s']*)", re.ASCII)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +39,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = self.encoded(["One word\n\n of two"]) == [b"".join(self.encoded(["One", "word", "of", "two"]))]
+        # True if letters and the signs behind them are encoded apart, in either case alike.
+        self.by_sign = self.by_word and self.encoded(["Word),"]) == [b"".join(self.encoded(["word", "),"]))]
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -54,6 +60,17 @@ class TextEncoder:
             yield from self.encode_some(texts[start:end])
             start = end
 
+    def learn(self, words: set[str]) -> None:
+        """Remember new words; those that differ in case or signs only are encoded once."""
+        parts = {word: (word,) for word in words}
+        if self.by_sign:
+            for word in words:
+                if word.isascii() and (match := WORD_AND_SIGNS.fullmatch(word)):
+                    parts[word] = (match[1].lower(), match[2]) if match[2] else (match[1].lower(),)
+        new = list({part for own in parts.values() for part in own}.difference(self.recent))
+        self.recent.update(zip(new, self.encoded(new), strict=True))
+        self.recent.update((word, b"".join([self.recent[part] for part in own])) for word, own in parts.items())
+
     def encode_some(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of texts that fit in memory together with their words."""
         plain = [self.by_word and not any(c in text for c in UNCLEAR_SPACE) for text in texts]
@@ -64,8 +81,13 @@ class TextEncoder:
             missing = set().union(*words)
         known = missing & self.older.keys()
         self.recent.update((word, self.older[word]) for word in known)
-        new = list(missing - known)
-        self.recent.update(zip(new, self.encoded(new), strict=True))
+        self.learn(missing - known)
         ids = self.recent.__getitem__
         for text, own, split in zip(texts, plain, words, strict=True):
             yield b"".join(map(ids, split)) if own else self.encoded([text])[0]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this process, so that a worker's tasks share its memory of words."""
+    return TextEncoder(path)

@@ -1,16 +1,7 @@
-"""Column expressions shared by the jobs; all but the bucket hash run inside the JVM."""
+"""Column expressions shared by the jobs; all of them run inside the JVM."""
 
-from sifter.functions.parsing import null_if_sentinel, parse_float, parses_as_number, trim_space
 from sifter.functions.draws import uniform_draw
-from sifter.functions.text import hashed_term_counts, term_bucket, tokenize
+from sifter.functions.parsing import null_if_sentinel, parse_float, trim_space
+from sifter.functions.text import tokenize
 
-__all__ = [
-    "hashed_term_counts",
-    "null_if_sentinel",
-    "parse_float",
-    "parses_as_number",
-    "term_bucket",
-    "tokenize",
-    "trim_space",
-    "uniform_draw",
-]
+__all__ = ["null_if_sentinel", "parse_float", "tokenize", "trim_space", "uniform_draw"]

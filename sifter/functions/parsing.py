@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 NUMBER_PATTERN = (
-    "^(?:[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)$"
+    "^(?:[+-]?[0-9]+(?:\\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)$"
 )
 
 
@@ -33,11 +33,6 @@ def trim_space(c: str | Column) -> Column:
     return F.trim(_col(c), F.lit(ASCII_SPACE_CHARS))
 
 
-def parses_as_number(c: str | Column) -> Column:
-    """True when the value is a number as defined above; null stays null."""
-    return trim_space(c).rlike(NUMBER_PATTERN)
-
-
 def parse_float(c: str | Column, dtype: str = "float", keep_nan: bool = True) -> Column:
     """The value as a 32-bit float (or ``dtype``); null when it is not a number.
 

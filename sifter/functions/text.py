@@ -1,4 +1,4 @@
-"""Tokenising and hashing comment text.
+"""Tokenising comment text.
 
 ``tokenize`` lower-cases with Spark's locale-independent Unicode mapping and
 splits at every single ASCII white-space character.  Empty tokens between
@@ -6,34 +6,17 @@ separators (and a leading one) are kept; trailing empty tokens are dropped, so
 an all-blank text has no tokens and an empty text has one empty token.  This is
 the same split the MLlib ``Tokenizer`` makes, written as a JVM expression so it
 stays inside whole-stage code generation and tolerates null text.
-
-``term_bucket`` and ``hashed_term_counts`` give the bucket MLlib's
-``HashingTF`` assigns a token: MurmurHash3 x86 32-bit with seed 42 over the
-UTF-8 bytes, read as unsigned, modulo the width.  Spark's SQL ``hash`` uses a
-different tail step, so the hash runs as an Arrow UDF, vectorised with NumPy
-over every token of a batch, and never per row.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sifter.functions.parsing import ASCII_SPACE, ASCII_SPACE_CHARS
 
-# The hash UDFs need only NumPy and PyArrow on executors: ship this module's
-# code with them instead of requiring the package to be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
+#: Width of the hashed feature space.
 NUM_FEATURES = 262144
-HASH_SEED = 42
 
 
 def tokenize(text: str | Column) -> Column:
@@ -45,128 +28,3 @@ def tokenize(text: str | Column) -> Column:
         .when((F.length(text) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ASCII_SPACE))
     )
-
-
-# MurmurHash3 x86 32-bit constants.
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-_N = np.uint32(0xE6546B64)
-_M = np.uint32(5)
-_F1 = np.uint32(0x85EBCA6B)
-_F2 = np.uint32(0xC2B2AE35)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def _mix_k(k: np.ndarray) -> np.ndarray:
-    return _rotl(k * _C1, 15) * _C2
-
-
-def murmur3_32(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = HASH_SEED) -> np.ndarray:
-    """MurmurHash3 x86 32-bit of many byte strings laid out in one buffer.
-
-    ``data`` holds the bytes (uint8); string i is ``data[starts[i]:starts[i]+lengths[i]]``.
-    Strings are walked block by block, longest first, so the work is the total
-    byte count however uneven the lengths are.
-    """
-    n = len(lengths)
-    if n == 0:
-        return np.zeros(0, dtype=np.uint32)
-    data = np.concatenate([data, np.zeros(4, dtype=np.uint8)])
-    blocks = lengths // 4
-    order = np.argsort(-blocks, kind="stable")
-    st = starts[order].astype(np.int64)
-    sb = blocks[order]
-    h = np.full(n, seed, dtype=np.uint32)
-    neg = -sb
-    for j in range(int(sb[0])):
-        m = int(np.searchsorted(neg, -j, side="left"))
-        p = st[:m] + 4 * j
-        k = (
-            data[p].astype(np.uint32)
-            | (data[p + 1].astype(np.uint32) << np.uint32(8))
-            | (data[p + 2].astype(np.uint32) << np.uint32(16))
-            | (data[p + 3].astype(np.uint32) << np.uint32(24))
-        )
-        x = h[:m] ^ _mix_k(k)
-        h[:m] = _rotl(x, 13) * _M + _N
-    ln = lengths[order].astype(np.int64)
-    rem = ln % 4
-    tail = st + 4 * sb
-    k1 = np.zeros(n, dtype=np.uint32)
-    for r in (3, 2, 1):
-        sel = rem >= r
-        k1[sel] ^= data[tail[sel] + (r - 1)].astype(np.uint32) << np.uint32(8 * (r - 1))
-    has_tail = rem > 0
-    h[has_tail] ^= _mix_k(k1[has_tail])
-    h ^= ln.astype(np.uint32)
-    h ^= h >> np.uint32(16)
-    h *= _F1
-    h ^= h >> np.uint32(13)
-    h *= _F2
-    h ^= h >> np.uint32(16)
-    out = np.empty(n, dtype=np.uint32)
-    out[order] = h
-    return out
-
-
-def _string_layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, start offsets and lengths of a (possibly sliced) Arrow string array."""
-    off_type = np.int64 if pa.types.is_large_string(values.type) else np.int32
-    buffers = values.buffers()
-    offsets = np.frombuffer(buffers[1], dtype=off_type)[values.offset : values.offset + len(values) + 1]
-    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
-    starts = offsets[:-1].astype(np.int64)
-    lengths = (offsets[1:] - offsets[:-1]).astype(np.int64)
-    return data, starts, lengths
-
-
-def bucket_of(values: pa.Array, num_features: int) -> np.ndarray:
-    """Bucket of every string in ``values`` (nulls hash as empty strings)."""
-    if values.null_count:
-        values = pc.fill_null(values, "")
-    data, starts, lengths = _string_layout(values)
-    return (murmur3_32(data, starts, lengths) % np.uint32(num_features)).astype(np.int32)
-
-
-def term_bucket(token: str | Column, num_features: int = NUM_FEATURES) -> Column:
-    """Bucket of a single token, as ``HashingTF`` assigns it."""
-
-    @F.arrow_udf("int")
-    def _bucket(tokens: pa.Array) -> pa.Array:
-        buckets = bucket_of(tokens, num_features)
-        return pa.array(buckets, type=pa.int32(), mask=tokens.is_null().to_numpy(zero_copy_only=False))
-
-    return _bucket(F.col(token) if isinstance(token, str) else token)
-
-
-TERM_COUNT_TYPE = "array<struct<bucket:int,count:double>>"
-
-
-def hashed_term_counts(tokens: str | Column, num_features: int = NUM_FEATURES) -> Column:
-    """Per row, the (bucket, count) pairs of its token array, buckets ascending.
-
-    Colliding tokens add up; a null array gives null, an empty one no pairs.
-    """
-
-    @F.arrow_udf(TERM_COUNT_TYPE)
-    def _counts(lists: pa.Array) -> pa.Array:
-        n_rows = len(lists)
-        values = lists.flatten()
-        parents = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-        buckets = bucket_of(values, num_features).astype(np.int64)
-        keys = parents * num_features + buckets
-        uniq, counts = np.unique(keys, return_counts=True)
-        rows = uniq // num_features
-        offsets = np.zeros(n_rows + 1, dtype=np.int32)
-        np.cumsum(np.bincount(rows, minlength=n_rows), out=offsets[1:])
-        pairs = pa.StructArray.from_arrays(
-            [pa.array((uniq % num_features).astype(np.int32)), pa.array(counts.astype(np.float64))],
-            names=["bucket", "count"],
-        )
-        mask = lists.is_null().to_numpy(zero_copy_only=False)
-        return pa.ListArray.from_arrays(pa.array(offsets), pairs, mask=pa.array(mask))
-
-    return _counts(F.col(tokens) if isinstance(tokens, str) else tokens)

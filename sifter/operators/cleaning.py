@@ -58,43 +58,22 @@ def label_rejects(
     return df.where(~ok).withColumn("reason", reason)
 
 
-def drop_incomplete_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or a numeric NaN) in any column of ``subset`` (default: all)."""
-    return df.dropna(how="any", subset=subset)
-
-
-def sentinel_to_null(df: DataFrame, sentinel: str = "NA", cols: list[str] | None = None) -> DataFrame:
-    """Turn exact, case-sensitive ``sentinel`` values into null."""
-    cols = cols or df.columns
+def sentinel_to_null(df: DataFrame, sentinel: str, cols: list[str]) -> DataFrame:
+    """Turn exact, case-sensitive ``sentinel`` values of ``cols`` into null."""
     return df.withColumns({c: null_if_sentinel(c, sentinel) for c in cols})
 
 
-def cast_columns(df: DataFrame, cols: list[str] | None = None, dtype: str = "float") -> DataFrame:
-    """Parse text columns as numbers in place; values that are not numbers become null."""
-    cols = cols if cols is not None else df.columns
-    return df.withColumns({c: parse_float(c, dtype) for c in cols})
-
-
-def drop_unparsed_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is null or NaN, after ``cast_columns``."""
-    return df.where(_all([F.col(c).isNotNull() & ~F.isnan(c) for c in cols]))
-
+def parse_complete_rows(df: DataFrame, numeric: list[str], complete: list[str]) -> DataFrame:
+    """Rows without null in ``complete``, whose ``numeric`` text columns are all numbers.
 
-def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ordered projection; the order fixes vector slots downstream."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_label(df: DataFrame, col: str, to: str = "label") -> DataFrame:
-    return df.withColumnRenamed(col, to)
+    Numbers become 32-bit floats in place.  NaN counts as missing.
+    """
+    parsed = df.dropna(subset=complete).withColumns({c: parse_float(c, keep_nan=False) for c in numeric})
+    return parsed.dropna(subset=numeric)
 
 
-def flag_correct(label: str | Column, prediction: str | Column) -> Column:
-    """1 when label equals prediction, else 0 (also when either is null)."""
-    label = F.col(label) if isinstance(label, str) else label
-    prediction = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.when(label == prediction, F.lit(1)).otherwise(F.lit(0))
+def require_columns(df: DataFrame, cols: list[str]) -> None:
+    """Raise an error that names the columns a table lacks."""
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"the table has no column {', '.join(missing)}; it has {', '.join(df.columns)}")

@@ -2,10 +2,10 @@
 
 Accuracy and per-class recall are conditional counts, so one aggregation pass
 computes them for every threshold at once (partial aggregation, no shuffle of
-rows).  ROC AUC uses MLlib's ``BinaryClassificationEvaluator``: with
-``num_bins=0`` it is exact (ties count half), computed from a distributed sort
-of the distinct scores; a positive ``num_bins`` bounds the curve to that many
-points, as model summaries report it.
+rows).  ROC AUC uses MLlib's ``BinaryClassificationEvaluator`` without
+binning: exact, ties counting half, computed from a distributed sort
+of the distinct scores.  ``binned_roc_auc`` counts scores in equal bins instead,
+which bounds what is sorted.
 """
 
 from __future__ import annotations
@@ -43,10 +43,6 @@ def sensitivity_expr(label: str | Column, prediction: str | Column) -> Column:
     return recall_expr(label, prediction, 1.0)
 
 
-def global_mean(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
-    return df.agg(F.avg(col).alias(alias or f"avg_{col}"))
-
-
 def accuracy(df: DataFrame, label: str, prediction: str) -> float | None:
     return df.agg(accuracy_expr(label, prediction)).first()[0]
 
@@ -59,49 +55,59 @@ def sensitivity(df: DataFrame, label: str, prediction: str) -> float | None:
     return df.agg(sensitivity_expr(label, prediction)).first()[0]
 
 
-def roc_auc(df: DataFrame, label: str, score: str, num_bins: int = 0) -> float | None:
+def roc_auc(df: DataFrame, label: str, score: str) -> float | None:
     """Area under the ROC curve of ``score`` for 0/1 ``label``; null without both classes."""
     counts = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
     if not counts["p"] or not counts["n"]:
         return None
     data = df.select(F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score"))
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=num_bins
+        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
     )
     return float(evaluator.evaluate(data))
 
 
+def binned_roc_auc(df: DataFrame, label: str, probability: str, num_bins: int = 1000) -> float | None:
+    """ROC AUC with probabilities rounded down to ``num_bins`` equal bins; null without both classes."""
+    place = F.least(F.floor(F.col(probability) * num_bins), F.lit(num_bins - 1)).alias("bin")
+    bins = (
+        df.groupBy(place)
+        .agg(F.count_if(F.col(label) == 1).alias("positive"), F.count_if(F.col(label) == 0).alias("negative"))
+        .collect()  # at most num_bins rows
+    )
+    below, won = 0, 0.0
+    for row in sorted(bins, key=lambda r: r["bin"]):
+        won += row["positive"] * (below + row["negative"] / 2)
+        below += row["negative"]
+    pairs = below * sum(row["positive"] for row in bins)
+    return won / pairs if pairs else None
+
+
 def threshold_metrics(
     scored: DataFrame,
     label: str,
     probability: str,
     thresholds: tuple[float, ...] = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """(threshold, accuracy, auc, specificity, sensitivity) per threshold.
+    """(threshold, accuracy, auc, specificity, sensitivity) per threshold, computed at once.
 
     A row is predicted 1 when its probability exceeds the threshold.  All
     thresholds share one aggregation pass; AUC does not depend on the threshold.
     """
-    aggs = []
-    for i, t in enumerate(thresholds):
-        pred = F.when(F.col(probability) > F.lit(t), 1.0).otherwise(0.0)
-        aggs += [
-            accuracy_expr(label, pred).alias(f"acc_{i}"),
-            specificity_expr(label, pred).alias(f"spec_{i}"),
-            sensitivity_expr(label, pred).alias(f"sens_{i}"),
+    measures = []
+    for i, threshold in enumerate(thresholds):
+        predicted = F.when(F.col(probability) > F.lit(threshold), 1.0).otherwise(0.0)
+        measures += [
+            accuracy_expr(label, predicted).alias(f"accuracy_{i}"),
+            specificity_expr(label, predicted).alias(f"specificity_{i}"),
+            sensitivity_expr(label, predicted).alias(f"sensitivity_{i}"),
         ]
-    wide = scored.agg(*aggs)
+    found = scored.agg(*measures).first()
     auc = roc_auc(scored, label, probability)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(float(t)).alias("threshold"),
-                F.col(f"acc_{i}").alias("accuracy"),
-                F.lit(auc).cast("double").alias("auc"),
-                F.col(f"spec_{i}").alias("specificity"),
-                F.col(f"sens_{i}").alias("sensitivity"),
-            )
-            for i, t in enumerate(thresholds)
-        ]
+    rows = [
+        (float(t), found[f"accuracy_{i}"], auc, found[f"specificity_{i}"], found[f"sensitivity_{i}"])
+        for i, t in enumerate(thresholds)
+    ]
+    return scored.sparkSession.createDataFrame(
+        rows, "threshold double, accuracy double, auc double, specificity double, sensitivity double"
     )
-    return wide.select(F.inline(rows))

@@ -8,12 +8,11 @@ parameters travel to and from the driver.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -58,48 +57,23 @@ def logistic(
     )
 
 
-def fit_all(estimators: list, train: DataFrame, parallelism: int | None = None) -> list:
-    """Fit independent estimators on one persisted table, several at a time.
+def fit_all(estimators: list, train: DataFrame, at_once: int = 2) -> list:
+    """Fit independent estimators on one persisted table, ``at_once`` at a time.
 
-    Each fit runs its own Spark jobs; running them concurrently keeps the
-    cluster busy between the small per-iteration jobs of any single solver.
+    Each fit runs its own Spark jobs, so a second one fills the gaps between the
+    small jobs of the first.  Every fit keeps a copy of the training rows while
+    it runs, which is why there are not more.
     """
-    workers = parallelism or max(1, len(estimators))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         return list(pool.map(lambda e: e.fit(train), estimators))
 
 
-def logistic_fit(train: DataFrame, label: str, features: str = "features", threshold: float = 0.5) -> LogisticRegressionModel:
-    """Unpenalised maximum-likelihood logistic model."""
-    return logistic(label, features, reg=0.0, threshold=threshold).fit(train)
-
-
-def logistic_fit_l2(train: DataFrame, label: str, features: str = "features", reg: float = 0.1) -> LogisticRegressionModel:
-    return logistic(label, features, reg=reg).fit(train)
-
-
-def predict(model, df: DataFrame) -> DataFrame:
-    """Append raw score, probability and prediction columns."""
-    return model.transform(df)
-
-
 def positive_probability(probability: str | Column, dtype: str = "float") -> Column:
     """Element 1 of a probability vector, read inside the JVM."""
     probability = F.col(probability) if isinstance(probability, str) else probability
     return vector_to_array(probability)[1].cast(dtype)
 
 
-def multilabel_pipeline(labels: list[str], features: str = "features", reg: float = 0.1) -> Pipeline:
-    """One independent binary logistic stage per label, each writing its own columns."""
-    return Pipeline(stages=[logistic(lab, features, reg=reg, prefix=f"{lab}_") for lab in labels])
-
-
-def multilabel_score(model: PipelineModel, df: DataFrame, keep: list[str], labels: list[str]) -> DataFrame:
-    """``keep`` columns plus one float probability per label, in a single pass (no joins)."""
-    scored = model.transform(df)
-    return scored.select(*keep, *[positive_probability(f"{lab}_probability").alias(lab) for lab in labels])
-
-
 def decision_tree(label: str, features: str = "features", max_depth: int = 5, seed: int = 42) -> DecisionTreeClassifier:
     """Binary-split Gini tree; codes split as ordered numbers."""
     return DecisionTreeClassifier(
@@ -124,25 +98,23 @@ def random_forest(
     )
 
 
-def compare_classifiers(
-    train: DataFrame, test: DataFrame, label: str, estimators: dict[str, object]
-) -> DataFrame:
+def split_accuracy(model, train: DataFrame, test: DataFrame, label: str = "label") -> DataFrame:
+    """(split, rows, accuracy) of ``model`` on both tables, in one aggregation."""
+    tagged = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    return (
+        model.transform(tagged)
+        .groupBy("split")
+        .agg(F.count(F.lit(1)).alias("rows"), accuracy_expr(label, "prediction").alias("accuracy"))
+    )
+
+
+def compare_classifiers(train: DataFrame, test: DataFrame, label: str, estimators: dict[str, object]) -> DataFrame:
     """(model, split, rows, accuracy) for each named estimator, fitted on ``train``.
 
-    Each model scores both tables; the two accuracies of a model come from one
-    aggregation over the union, so every model costs one extra scan.
+    Both tables are read once for each model; callers keep them persisted.
     """
-    tagged = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    parts = []
-    for name, estimator in estimators.items():
-        model = estimator.fit(train)
-        scored = model.transform(tagged)
-        parts.append(
-            scored.groupBy("split")
-            .agg(F.count(F.lit(1)).alias("rows"), accuracy_expr(label, "prediction").alias("accuracy"))
-            .withColumn("model", F.lit(name))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "split", "rows", "accuracy")
+    parts = [
+        split_accuracy(estimator.fit(train), train, test, label).withColumn("model", F.lit(name))
+        for name, estimator in estimators.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).select("model", "split", "rows", "accuracy")

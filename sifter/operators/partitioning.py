@@ -1,25 +1,37 @@
-"""Partitioning of tables that iterative fits read many times."""
+"""Partitioning and caching of tables that iterative fits read many times."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+#: Partitions of a training table unless the caller says otherwise.  About twice
+#: the cluster's cores keeps them all busy in every pass of a solver.
+FIT_PARTITIONS = 16
+
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over at least the session's default parallelism.
+def dealt(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal rows to ``partitions`` by their content, in a fixed order within each.
 
-    Iterative solvers scan their training table once per iteration, so a table
-    read from a few large files would keep most cores idle for every pass.  A
-    table that already has enough partitions (the usual case on a cluster) is
-    left alone: no shuffle.
+    Estimators that draw random numbers per partition, such as forests, then
+    give the same model however many cores read the input, and after a retry.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory, spilling to disk, for the duration of a ``with`` block."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
-def persist_spread(df: DataFrame) -> DataFrame:
-    """``spread`` and persist (memory, spilling to disk) for repeated scans."""
-    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+def as_report(df: DataFrame) -> DataFrame:
+    """Compute a report of a few rows now, so that what it was made from can be released."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -13,32 +13,16 @@ from pyspark.sql import functions as F
 from sifter.functions.draws import uniform_draw
 
 
-def split_draw(key: Column, salt: str = "split") -> Column:
-    return uniform_draw(salt, key)
+def in_training(key: Column, train_fraction: float = 0.8) -> Column:
+    """True for rows of the training side: those whose draw is below ``train_fraction``."""
+    return uniform_draw("split", key) < F.lit(train_fraction)
 
 
-def train_test_split(
-    df: DataFrame, key: Column, train_fraction: float = 0.8, salt: str = "split"
-) -> tuple[DataFrame, DataFrame]:
-    """Disjoint, exhaustive split: a row trains when its draw is below ``train_fraction``."""
-    draw = split_draw(key, salt)
-    marked = df.withColumn("_draw", draw)
-    train = marked.where(F.col("_draw") < F.lit(train_fraction)).drop("_draw")
-    test = marked.where(~(F.col("_draw") < F.lit(train_fraction))).drop("_draw")
-    return train, test
+def train_test_split(df: DataFrame, is_train: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a table that a boolean column tells apart, without that column."""
+    return df.where(is_train).drop(is_train), df.where(~F.col(is_train)).drop(is_train)
 
 
 def limit_rows(df: DataFrame, n: int, order_by: list[str | Column]) -> DataFrame:
     """The first ``n`` rows in a total order (Spark plans it as a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
-
-
-def preview_rows(
-    df: DataFrame, n: int = 20, cols: list[str] | None = None, order_by: list[str | Column] | None = None
-) -> DataFrame:
-    """A small, ordered look at a table; the caller shows or collects it."""
-    if cols:
-        df = df.select(*cols)
-    if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)

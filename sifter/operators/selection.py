@@ -8,15 +8,19 @@ p-values, so the driver loops over distributed fits, never over rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark.errors import PySparkException
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.operators.features import assemble_features
-from sifter.operators.partitioning import persist_spread
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -38,7 +42,26 @@ def glm_fit(df: DataFrame, features: list[str], label: str = "label") -> General
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", labelCol=label, featuresCol="features", maxIter=50, tol=1e-10
     )
-    return glm.fit(data)
+    model = glm.fit(data)
+    try:
+        model.summary.coefficientStandardErrors
+    except (PySparkException, Py4JError) as error:
+        # Standard errors need a design matrix of full rank.
+        raise ValueError(f"feature {dependent_feature(df, features)} is constant or follows from the others") from error
+    return model
+
+
+def dependent_feature(df: DataFrame, features: list[str]) -> str:
+    """The first feature that is constant or a linear combination of those before it."""
+    pairs = list(itertools.combinations_with_replacement(range(len(features)), 2))
+    found = df.agg(*[F.covar_pop(features[i], features[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    spread = np.zeros((len(features), len(features)))
+    for i, j in pairs:
+        spread[i, j] = spread[j, i] = found[f"c{i}_{j}"] or 0.0
+    scale = np.sqrt(np.diag(spread))
+    spread /= np.outer(np.where(scale > 0, scale, 1), np.where(scale > 0, scale, 1))
+    ranks = [np.linalg.matrix_rank(spread[: n + 1, : n + 1], tol=1e-9) for n in range(len(features))]
+    return next((f for n, f in enumerate(features) if ranks[n] <= n), features[-1])
 
 
 def coefficient_rows(model: GeneralizedLinearRegressionModel, features: list[str]) -> list[tuple]:
@@ -92,7 +115,7 @@ def least_significant_feature(rows: list[tuple]) -> tuple[str, float] | None:
     for term, position, _, _, _, p in rows:
         if term == "intercept":
             continue
-        if best is None or p > best[1]:
+        if best is None or p > best[1] or math.isnan(best[1]):
             best = (term, p)
     return best
 
@@ -105,26 +128,22 @@ class Elimination:
     final_p: dict[str, float] = field(default_factory=dict)
 
 
-def backward_elimination(
-    df: DataFrame, features: list[str], label: str = "label", alpha: float = 0.05
-) -> Elimination:
-    """Refit and drop the least significant feature while its p-value exceeds ``alpha``."""
-    data = persist_spread(df.select(*features, label))
+def backward_elimination(df: DataFrame, features: list[str], label: str = "label", alpha: float = 0.05) -> Elimination:
+    """Refit and drop the least significant feature while its p-value exceeds ``alpha``.
+
+    ``df`` is read by every fit, so callers keep it persisted.
+    """
     result = Elimination()
     remaining = list(features)
-    try:
-        while remaining:
-            rows = coefficient_rows(glm_fit(data, remaining, label), remaining)
-            result.rounds.append(rows)
-            worst = least_significant_feature(rows)
-            if worst is not None and worst[1] > alpha:
-                result.dropped.append((worst[0], len(result.rounds), worst[1]))
-                remaining.remove(worst[0])
-                continue
+    while remaining:
+        rows = coefficient_rows(glm_fit(df, remaining, label), remaining)
+        result.rounds.append(rows)
+        feature, p_value = least_significant_feature(rows)
+        if not p_value > alpha:
             result.final_p = {r[0]: r[5] for r in rows if r[0] != "intercept"}
             break
-    finally:
-        data.unpersist()
+        result.dropped.append((feature, len(result.rounds), p_value))
+        remaining.remove(feature)
     result.survivors = remaining
     return result
 

@@ -1,54 +1,33 @@
-"""Keyed merges into a versioned Parquet table.
-
-A keyed table is a folder of versions ``v=1``, ``v=2``, ...; each merge writes
-the next version and never touches earlier ones, so a merge that dies midway
-leaves the last committed version (the newest with a ``_SUCCESS`` marker) as
-the table.  ``upsert_by_key`` replaces the rows of keys present in an update
-and keeps all other rows, so rerunning the same update yields the same table.
-The anti-join shuffles keys only.
+"""Keyed tables that grow by numbered loads.
+
+Each load writes only its own rows, to a folder of its own.  A reader takes, for
+every key, the row of the highest load.  So loads may arrive late or run again:
+an old load never replaces a newer one, and a repeated load changes nothing.
+``compact`` writes the current rows as a new table when old loads pile up.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_load(rows: DataFrame, path: str, load: int) -> None:
+    """Add ``rows``, one per key, to the keyed table at ``path`` as load number ``load``."""
+    rows.write.parquet(f"{path}/load={load}/attempt=a-{uuid.uuid4().hex}")
+
+
+def read_current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The row of the highest load for each key; without key columns, the row of the highest load."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c not in ("load", "attempt")]
+    values = [c for c in columns if c not in key]
+    latest = F.max(F.struct("load", "attempt", *values)).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*[c if c in key else f"latest.{c}" for c in columns])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
-    """(all version numbers, committed version numbers) under ``path``, ascending."""
-    jvm, root, fs = _fs(spark, path)
-    if not fs.exists(root):
-        return [], []
-    found, committed = [], []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            found.append(int(name[2:]))
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                committed.append(int(name[2:]))
-    return sorted(found), sorted(committed)
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of the keyed table, or None if there is none."""
-    _, committed = versions(spark, path)
-    return spark.read.parquet(f"{path}/v={committed[-1]}") if committed else None
-
-
-def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Merge ``updates`` (one row per key) into the keyed table at ``path``; return the new version."""
-    found, _ = versions(spark, path)
-    current = read_latest(spark, path)
-    if current is None:
-        merged = updates
-    else:
-        kept = current.join(updates.select(*key), key, "left_anti")
-        merged = updates.unionByName(kept.select(*updates.columns))
-    target = f"{path}/v={(found[-1] + 1) if found else 1}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+def compact(spark: SparkSession, path: str, target: str, key: list[str], load: int) -> None:
+    """Write the current rows of ``path`` as load ``load`` of the new table ``target``."""
+    write_load(read_current(spark, path, key), target, load)

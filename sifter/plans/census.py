@@ -11,14 +11,18 @@ numbers.  The 12 model inputs are the five numbers then the seven codes.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sifter.functions.parsing import NUMBER_PATTERN, parse_float, trim_space
+from sifter.functions.parsing import NUMBER_PATTERN, trim_space
+from sifter.operators.cleaning import parse_complete_rows, require_columns
 from sifter.operators.encoding import (
     apply_category_indexer,
     category_dictionary,
@@ -26,15 +30,16 @@ from sifter.operators.encoding import (
     value_counts,
 )
 from sifter.operators.features import assemble_features
-from sifter.operators.metrics import accuracy_expr, threshold_metrics
+from sifter.operators.metrics import threshold_metrics
 from sifter.operators.models import (
     compare_classifiers,
     decision_tree,
     logistic,
     positive_probability,
     random_forest,
+    split_accuracy,
 )
-from sifter.operators.partitioning import persist_spread, spread
+from sifter.operators.partitioning import FIT_PARTITIONS, as_report, dealt, persisted
 from sifter.session import run_folder
 from sifter.sources.tables import CENSUS_COLUMNS, read_table, table_path
 
@@ -44,45 +49,49 @@ AUDITED = ["age", "fnlwgt", "educationnum", "capitalgain", "capitalloss", "hours
 CODED = [*CATEGORICAL, "band"]
 INDEXED = [f"{c}_index" for c in CATEGORICAL]
 FEATURES = [*NUMERIC, *INDEXED]
+PROFILED = [
+    "workclass", "education", "maritalstatus", "occupation", "relationship", "race", "sex", "nativecountry",
+]
+#: A branch in the printed form of a tree.
+SPLIT_FEATURE = re.compile(r"(?:If|Else) \(feature (\d+)")
 
 
-def read_census(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, CENSUS_COLUMNS)
+def read_census(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    return read_table(spark, path, CENSUS_COLUMNS, file_format)
 
 
 def band(c: str = "class") -> F.Column:
-    """``class`` without surrounding white space and one trailing '.'."""
+    """A class value without surrounding white space and one trailing '.'."""
     return F.regexp_replace(trim_space(c), "\\.\\z", "")
 
 
-def clean_census(raw: DataFrame, keep_class: bool = False) -> DataFrame:
-    """Five float numbers, seven raw categories and ``band`` (and raw ``class`` if asked)."""
-    complete = raw.dropna(how="any", subset=CENSUS_COLUMNS)
-    parsed = complete.select(
-        *[parse_float(c, keep_nan=False).alias(c) for c in NUMERIC],
-        *CATEGORICAL,
-        band().alias("band"),
-        *(["class"] if keep_class else []),
-    )
-    return parsed.dropna(how="any", subset=NUMERIC)
+def clean_records(
+    raw: DataFrame,
+    numeric: Sequence[str] = NUMERIC,
+    categorical: Sequence[str] = CATEGORICAL,
+    label: str = "class",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Complete records: float numbers, raw categories, ``band``, and the raw columns in ``keep``."""
+    require_columns(raw, [*numeric, *categorical, label, *keep])
+    clean = parse_complete_rows(raw, list(numeric), raw.columns)
+    return clean.select(*numeric, *categorical, band(label).alias("band"), *keep)
 
 
 def _tables(folder: str) -> tuple[str, str]:
     return table_path(folder, "census_train"), table_path(folder, "census_test")
 
 
-def clean_pair(spark: SparkSession, train_path: str, test_path: str, keep_class: bool = False):
-    """Clean rows of both tables, each spread over the cluster before parsing."""
-    return (
-        clean_census(spread(read_census(spark, train_path)), keep_class),
-        clean_census(spread(read_census(spark, test_path)), keep_class),
-    )
+def clean_pair(spark: SparkSession, tables: str, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Clean rows of both tables."""
+    train, test = (clean_records(read_census(spark, path), keep=keep) for path in _tables(tables))
+    return train, test
 
 
 # --- ingest and profiles ------------------------------------------------------------
 
 def ingest(spark: SparkSession, train_path: str, test_path: str, output_path: str) -> DataFrame:
-    train, test = clean_pair(spark, train_path, test_path)
+    train, test = (clean_records(read_census(spark, path)) for path in (train_path, test_path))
     both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
     both.select("split", *NUMERIC, *CATEGORICAL, "band").write.parquet(output_path)
     return spark.read.parquet(output_path)
@@ -117,28 +126,21 @@ def band_prevalence(spark: SparkSession, tables: str) -> DataFrame:
     """(table_name, band, rows, share) over clean rows of each table."""
     parts = []
     for name, path in zip(("census_train", "census_test"), _tables(tables)):
-        counts = clean_census(read_census(spark, path)).groupBy("band").agg(F.count(F.lit(1)).alias("rows"))
-        total = F.sum("rows").over(_whole())
+        counts = clean_records(read_census(spark, path)).groupBy("band").agg(F.count(F.lit(1)).alias("rows"))
+        # One row per distinct band, so a window over all of them is small.
+        total = F.sum("rows").over(Window.partitionBy())
         parts.append(counts.select(F.lit(name).alias("table_name"), "band", "rows", (F.col("rows") / total).alias("share")))
     return parts[0].unionByName(parts[1])
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # The band counts are one row per distinct band, so a window over all of
-    # them is small whatever the table size.
-    return Window.partitionBy()
-
-
 def category_dictionary_table(spark: SparkSession, tables: str) -> DataFrame:
-    train, _ = clean_pair(spark, *_tables(tables))
+    train, _ = clean_pair(spark, tables)
     return category_dictionary(train, CODED)
 
 
 def unseen_categories(spark: SparkSession, tables: str) -> DataFrame:
     """(column_name, value, test_rows) for test values no clean training row holds."""
-    train, test = clean_pair(spark, *_tables(tables))
+    train, test = clean_pair(spark, tables)
     seen = value_counts(train, CODED).select("column_name", "value")
     counts = value_counts(test, CODED)
     return counts.join(seen, ["column_name", "value"], "left_anti").select(
@@ -149,7 +151,7 @@ def unseen_categories(spark: SparkSession, tables: str) -> DataFrame:
 def dictionary_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Values whose train-fitted and test-fitted codes differ (raw ``class``, untrimmed)."""
     cols = [*CATEGORICAL, "class"]
-    train, test = clean_pair(spark, *_tables(tables), keep_class=True)
+    train, test = clean_pair(spark, tables, keep=["class"])
     a = category_dictionary(train, cols).select("column_name", "value", F.col("code").alias("train_code"))
     b = category_dictionary(test, cols).select("column_name", "value", F.col("code").alias("test_code"))
     both = a.join(b, ["column_name", "value"], "full_outer")
@@ -158,7 +160,7 @@ def dictionary_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy of always predicting the most frequent clean training band."""
-    train, test = clean_pair(spark, *_tables(tables))
+    train, test = clean_pair(spark, tables)
     top = train.groupBy("band").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("band")).limit(1)
     majority = top.first()
     label = majority["band"] if majority else None
@@ -173,81 +175,111 @@ def majority_baseline(spark: SparkSession, tables: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def population_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """People that each category value and band stand for, by the sampling weights of both tables."""
+    train, test = (
+        clean_records(read_census(spark, path), [*NUMERIC, "fnlwgt"], PROFILED) for path in _tables(tables)
+    )
+    people = train.unionByName(test).where(F.abs("fnlwgt") < float("inf"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lower(trim_space(c)).alias("value")) for c in PROFILED])
+    counts = people.select("band", F.col("fnlwgt").cast("double").alias("people"), F.inline(pairs))
+    counts = counts.groupBy("column_name", "value", "band").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("people").alias("population")
+    )
+    total = F.sum("population").over(Window.partitionBy("column_name", "value"))
+    return counts.withColumn("share", F.try_divide("population", total))
+
+
 # --- coded features and models -----------------------------------------------------
 
 @dataclass
-class Prepared:
-    """Clean, coded and assembled census tables with the dictionaries that coded them."""
+class Coding:
+    """Dictionaries fitted on training records, and the model inputs they make."""
 
     indexer: StringIndexerModel
-    train: DataFrame
-    test: DataFrame
-
-    def band_labels(self) -> list[str]:
-        return list(self.indexer.labelsArray[CODED.index("band")])
-
-    def unpersist(self) -> None:
-        self.train.unpersist()
-
-
-def code(df: DataFrame, indexer: StringIndexerModel) -> DataFrame:
-    coded = apply_category_indexer(indexer, df)
-    return coded.withColumnRenamed("band_index", "label")
-
-
-def prepare(spark: SparkSession, train_path: str, test_path: str) -> Prepared:
-    """Clean both tables, fit the dictionaries on training rows, code and assemble.
-
-    The prepared training table is persisted once for every fit that follows.
-    """
-    train, test = clean_pair(spark, train_path, test_path)
-    train = persist_spread(train)
-    indexer = fit_category_indexer(train, CODED)
-    train_vec = assemble_features(code(train, indexer), FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    train_vec.count()
-    train.unpersist()
-    test_vec = assemble_features(code(test, indexer), FEATURES)
-    return Prepared(indexer, train_vec, test_vec)
+    numeric: list[str]
+    categorical: list[str]
+
+    @property
+    def features(self) -> list[str]:
+        return [*self.numeric, *[f"{c}_index" for c in self.categorical]]
+
+    @property
+    def bands(self) -> list[str]:
+        """Bands by code."""
+        return list(self.indexer.labelsArray[-1])
+
+    def apply(self, clean: DataFrame) -> DataFrame:
+        """Add the codes, ``label`` and the assembled ``features``."""
+        coded = apply_category_indexer(self.indexer, clean).withColumnRenamed("band_index", "label")
+        return assemble_features(coded, self.features)
+
+
+@contextmanager
+def prepared(
+    train: DataFrame,
+    test: DataFrame,
+    numeric: Sequence[str] = NUMERIC,
+    categorical: Sequence[str] = CATEGORICAL,
+    partitions: int = FIT_PARTITIONS,
+) -> Iterator[tuple[Coding, DataFrame, DataFrame]]:
+    """Code clean records and keep both tables in memory while the block runs."""
+    with persisted(dealt(train, partitions)) as rows:
+        coding = Coding(fit_category_indexer(rows, [*categorical, "band"]), list(numeric), list(categorical))
+        with persisted(coding.apply(rows)) as coded, persisted(coding.apply(test)) as coded_test:
+            yield coding, coded, coded_test
 
 
 def indexed_features(spark: SparkSession, tables: str) -> DataFrame:
     """Coded features of clean rows of both tables, written as a table."""
-    p = prepare(spark, *_tables(tables))
     out = f"{run_folder(spark, 'census_features')}/features"
-    both = p.train.withColumn("split", F.lit("train")).unionByName(p.test.withColumn("split", F.lit("test")))
-    both.select("split", *FEATURES, "label").write.parquet(out)
-    p.unpersist()
+    with prepared(*clean_pair(spark, tables)) as (_, train, test):
+        both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+        both.select("split", *FEATURES, "label").write.parquet(out)
     return spark.read.parquet(out)
 
 
-def split_accuracy(model, train: DataFrame, test: DataFrame, label: str = "label") -> DataFrame:
-    """(split, rows, accuracy) of ``model`` on both tables, one aggregation."""
-    tagged = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    scored = model.transform(tagged)
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"), accuracy_expr(label, "prediction").alias("accuracy")
+def classify(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    estimators: dict[str, object],
+    numeric: Sequence[str] = NUMERIC,
+    categorical: Sequence[str] = CATEGORICAL,
+    label: str = "class",
+    columns: Sequence[str] = CENSUS_COLUMNS,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """(model, split, rows, accuracy) of estimators on coded records of two tables.
+
+    ``columns`` are those of the inputs; a record with a null in any is dropped.
+    """
+    train, test = (
+        clean_records(read_table(spark, path, list(columns), file_format), numeric, categorical, label)
+        for path in (train_path, test_path)
     )
+    with prepared(train, test, numeric, categorical) as (_, coded, coded_test):
+        return as_report(compare_classifiers(coded, coded_test, "label", estimators))
 
 
-def classify_linear(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """Train and test accuracy of an unpenalised logistic model on the 12 inputs."""
-    p = prepare(spark, train_path, test_path)
-    model = logistic("label", reg=0.0).fit(p.train)
-    return split_accuracy(model, p.train, p.test)
+def trees(seed: int = 42) -> dict[str, object]:
+    """A depth-5 tree and a forest of ten, with fixed seeds."""
+    return {"decision_tree": decision_tree("label", seed=seed), "random_forest": random_forest("label", seed=seed)}
 
 
-def income_linear(spark: SparkSession, tables: str) -> DataFrame:
-    return classify_linear(spark, *_tables(tables))
+def classify_linear(spark: SparkSession, train_path: str, test_path: str, **roles) -> DataFrame:
+    """Train and test accuracy of an unpenalised logistic model; ``roles`` as in ``classify``."""
+    found = classify(spark, train_path, test_path, {"logistic": logistic("label", reg=0.0)}, **roles)
+    return found.drop("model")
 
 
-def classify_trees(spark: SparkSession, train_path: str, test_path: str, seed: int = 42) -> DataFrame:
-    """Train and test accuracy of a depth-5 tree and a 10-tree forest (fixed seeds)."""
-    p = prepare(spark, train_path, test_path)
-    estimators = {
-        "decision_tree": decision_tree("label", seed=seed),
-        "random_forest": random_forest("label", seed=seed),
-    }
-    return compare_classifiers(p.train, p.test, "label", estimators)
+def classify_trees(spark: SparkSession, train_path: str, test_path: str, seed: int = 42, **roles) -> DataFrame:
+    """Train and test accuracy of a tree and a forest; ``roles`` as in ``classify``."""
+    return classify(spark, train_path, test_path, trees(seed), **roles)
+
+
+def income_linear(spark: SparkSession, tables: str) -> DataFrame:
+    return classify_linear(spark, *_tables(tables))
 
 
 def income_trees(spark: SparkSession, tables: str) -> DataFrame:
@@ -255,67 +287,110 @@ def income_trees(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decision_tree_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    p = prepare(spark, *_tables(tables))
-    return split_accuracy(decision_tree("label").fit(p.train), p.train, p.test)
+    return classify(spark, *_tables(tables), {"decision_tree": decision_tree("label")}).drop("model")
 
 
 def random_forest_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    p = prepare(spark, *_tables(tables))
-    return split_accuracy(random_forest("label").fit(p.train), p.train, p.test)
+    return classify(spark, *_tables(tables), {"random_forest": random_forest("label")}).drop("model")
 
 
 def compare_models(spark: SparkSession, tables: str) -> DataFrame:
-    p = prepare(spark, *_tables(tables))
-    estimators = {
-        "logistic": logistic("label", reg=0.0),
-        "decision_tree": decision_tree("label"),
-        "random_forest": random_forest("label"),
-    }
-    return compare_classifiers(p.train, p.test, "label", estimators)
+    return classify(spark, *_tables(tables), {"logistic": logistic("label", reg=0.0), **trees()})
+
+
+def tree_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """(model, feature, splits, importance) for every input of the tree and the forest."""
+    found = []
+    with prepared(*clean_pair(spark, tables)) as (_, train, _):
+        for name, estimator in trees().items():
+            model = estimator.fit(train)
+            splits = Counter(
+                int(i) for tree in getattr(model, "trees", [model]) for i in SPLIT_FEATURE.findall(tree.toDebugString)
+            )
+            # A split is written twice, once for each of its branches.
+            weights = model.featureImportances.toArray()
+            found += [(name, f, splits[i] // 2, float(weights[i])) for i, f in enumerate([*NUMERIC, *CATEGORICAL])]
+    return spark.createDataFrame(found, "model string, feature string, splits bigint, importance double")
 
 
 def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    p = prepare(spark, *_tables(tables))
-    model = logistic("label", reg=0.0).fit(p.train)
-    rows = [(f, i, float(w)) for i, (f, w) in enumerate(zip(FEATURES, model.coefficients))]
+    with prepared(*clean_pair(spark, tables)) as (_, train, _):
+        model = logistic("label", reg=0.0).fit(train)
+    rows = [(f, i, float(w)) for i, (f, w) in enumerate(zip(FEATURES, model.coefficients, strict=True))]
     rows.append(("intercept", len(FEATURES), float(model.intercept)))
     return spark.createDataFrame(rows, "term string, position int, coefficient double")
 
 
 def linear_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    p = prepare(spark, *_tables(tables))
-    model = logistic("label", reg=0.0).fit(p.train)
-    scored = model.transform(p.test).select("label", positive_probability("probability", "double").alias("p"))
-    return threshold_metrics(scored.persist(StorageLevel.MEMORY_AND_DISK), "label", "p")
+    with prepared(*clean_pair(spark, tables)) as (_, train, test):
+        scored = logistic("label", reg=0.0).fit(train).transform(test)
+        return threshold_metrics(
+            scored.select("label", positive_probability("probability", "double").alias("p")), "label", "p"
+        )
+
+
+def predicted_bands(coding: Coding, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test rows with the probability of band code 1 and the band predicted from it."""
+    scored = logistic("label", reg=0.0).fit(train).transform(test)
+    bands = [F.lit(b) for b in [*coding.bands, None, None][:2]]
+    return scored.withColumn("probability", positive_probability("probability", "double")).withColumn(
+        "predicted_band", F.when(F.col("probability") > 0.5, bands[1]).otherwise(bands[0])
+    )
 
 
 def test_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Each clean test row with its probability of band code 1 and the predicted band; written."""
-    p = prepare(spark, *_tables(tables))
-    model = logistic("label", reg=0.0).fit(p.train)
-    labels = p.band_labels()
-    prob = positive_probability("probability", "double")
-    scored = model.transform(p.test).withColumn("probability", prob)
-    predicted = F.when(F.col("probability") > 0.5, F.lit(labels[1] if len(labels) > 1 else None)).otherwise(F.lit(labels[0]))
     out = f"{run_folder(spark, 'census_predictions')}/predictions"
-    scored.select(*FEATURES, "band", "probability", predicted.alias("predicted_band")).write.parquet(out)
+    with prepared(*clean_pair(spark, tables)) as (coding, train, test):
+        scored = predicted_bands(coding, train, test)
+        scored.select(*FEATURES, "band", "probability", "predicted_band").write.parquet(out)
     return spark.read.parquet(out)
 
 
+def group_error_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and error rates of the linear model on test records, by sex and by race."""
+    with prepared(*clean_pair(spark, tables)) as (coding, train, test):
+        scored = predicted_bands(coding, train, test)
+        groups = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.lower(trim_space(c)).alias("value")) for c in ("sex", "race")]
+        )
+        high = F.lit([*coding.bands, None, None][1])
+        rows = scored.select(
+            F.inline(groups),
+            (F.col("label") == 1).alias("actual"),
+            (F.col("label") == 0).alias("low"),
+            F.coalesce(F.col("predicted_band") == high, F.lit(False)).alias("predicted"),
+            (F.col("predicted_band") == F.col("band")).alias("right"),
+        )
+
+        def share(part: F.Column, whole: F.Column) -> F.Column:
+            return F.try_divide(F.count_if(part).cast("double"), F.count_if(whole))
+
+        every = F.lit(True)
+        return as_report(
+            rows.groupBy("column_name", "value").agg(
+                F.count(F.lit(1)).alias("rows"),
+                share(F.col("actual"), every).alias("actual_share"),
+                share(F.col("predicted"), every).alias("predicted_share"),
+                share(F.col("right"), every).alias("accuracy"),
+                share(F.col("predicted") & F.col("low"), F.col("low")).alias("false_positive_rate"),
+                share(~F.col("predicted") & F.col("actual"), F.col("actual")).alias("false_negative_rate"),
+            )
+        )
+
+
 def income_linear_per_table(spark: SparkSession, tables: str) -> DataFrame:
     """Linear model with each table coded by dictionaries fitted on that table itself."""
-    train, test = clean_pair(spark, *_tables(tables), keep_class=True)
-    cols = [*CATEGORICAL, "class"]
-    train = persist_spread(train)
+    train, test = clean_pair(spark, tables, keep=["class"])
 
     def own_codes(df: DataFrame) -> DataFrame:
-        coded = apply_category_indexer(fit_category_indexer(df, cols), df).withColumnRenamed("class_index", "label")
-        return assemble_features(coded, FEATURES)
+        coded = apply_category_indexer(fit_category_indexer(df, [*CATEGORICAL, "class"]), df)
+        return assemble_features(coded.withColumnRenamed("class_index", "label"), FEATURES)
 
     # Raw classes can have more than two codes (spellings with and without the
     # leading space); the model is binary with code 1 positive, and each row is
     # judged against its own code.
-    train_vec = own_codes(train).withColumn("positive", (F.col("label") == 1).cast("double"))
-    train_vec = train_vec.persist(StorageLevel.MEMORY_AND_DISK)
-    model = logistic("positive", reg=0.0).fit(train_vec)
-    return split_accuracy(model, train_vec.drop("positive"), own_codes(test))
+    positive = (F.col("label") == 1).cast("double")
+    with persisted(dealt(train)) as rows, persisted(own_codes(rows).withColumn("positive", positive)) as coded:
+        model = logistic("positive", reg=0.0).fit(coded)
+        return as_report(split_accuracy(model, coded.drop("positive"), own_codes(test)))

@@ -15,17 +15,19 @@ holding ``comment_train.parquet`` and ``comment_test.parquet``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.functions.draws import uniform_draw
 from sifter.functions.text import NUM_FEATURES, tokenize
-from sifter.operators.cleaning import filter_valid_labels, label_rejects
+from sifter.operators.cleaning import filter_valid_labels, label_rejects, require_columns
 from sifter.operators.features import (
     document_frequency,
     hashing_tf,
@@ -37,14 +39,15 @@ from sifter.operators.features import (
 from sifter.operators.joins import join_scores
 from sifter.operators.metrics import roc_auc
 from sifter.operators.models import fit_all, logistic, positive_probability
-from sifter.operators.partitioning import persist_spread, spread
-from sifter.operators.sampling import limit_rows
-from sifter.operators.upsert import upsert_by_key
+from sifter.operators.partitioning import FIT_PARTITIONS, persisted
+from sifter.operators.sampling import in_training, limit_rows, train_test_split
 from sifter.session import run_folder
+from sifter.sources.csv import write_csv
 from sifter.sources.tables import (
     COMMENT_LABELS,
     COMMENT_TEST_COLUMNS,
     COMMENT_TRAIN_COLUMNS,
+    is_file,
     read_table,
     table_path,
 )
@@ -116,87 +119,124 @@ class TextModels:
 
     pipeline: PipelineModel
     labels: list[str]
-    n_docs: int
 
     def transform(self, df: DataFrame, text: str = "comment_text") -> DataFrame:
         return self.pipeline.transform(with_tokens(df, text))
 
-    def score(self, df: DataFrame, keep: list[str], text: str = "comment_text") -> DataFrame:
-        """``keep`` plus one float probability per label, in one pass over ``df``."""
-        scored = self.transform(df, text)
-        return scored.select(*keep, *[positive_probability(f"{lab}_probability").alias(lab) for lab in self.labels])
+    def score(self, df: DataFrame, keep: list[str], dtype: str = "float") -> DataFrame:
+        """``keep`` plus one probability per label, in one pass over ``df``."""
+        probabilities = [positive_probability(f"{lab}_probability", dtype).alias(lab) for lab in self.labels]
+        return self.transform(df).select(*keep, *probabilities)
 
     def model(self, label: str):
         return self.pipeline.stages[2 + self.labels.index(label)]
 
 
-def fit_tfidf(train: DataFrame, num_features: int = NUM_FEATURES, keep: list[str] | None = None):
-    """Fit hashing and IDF on ``train``; return (stages, persisted features, n_docs)."""
-    keep = keep or []
-    htf = hashing_tf("tokens", "tf", num_features)
-    tf = persist_spread(htf.transform(with_tokens(spread(train)).select("tokens", *keep)))
-    idf_model = idf_estimator("tf", "features").fit(tf)
-    feats = idf_model.transform(tf).select("features", *keep).persist(StorageLevel.MEMORY_AND_DISK)
-    n_docs = feats.count()
-    tf.unpersist()
-    return [htf, idf_model], feats, n_docs
-
-
 def fit_text_models(
     train: DataFrame,
     labels: list[str] = LABELS,
     num_features: int = NUM_FEATURES,
     reg: float = REG,
     fit_rows: DataFrame | None = None,
+    partitions: int = FIT_PARTITIONS,
+    at_once: int = 2,
 ) -> TextModels:
     """Fit features on ``train`` (valid rows, float labels) and one model per label.
 
     ``fit_rows`` optionally restricts the rows the logistic models see; the IDF
-    always comes from all of ``train``.
+    always comes from all of ``train``.  ``at_once`` models are fitted at a time.
     """
-    stages, feats, n_docs = fit_tfidf(train, num_features, keep=list(labels))
-    try:
-        data = feats
-        if fit_rows is not None:
-            data = stages[1].transform(stages[0].transform(with_tokens(fit_rows))).select("features", *labels)
-            data = persist_spread(data)
+    hashing = hashing_tf("tokens", "tf", num_features)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        rows = rows.select("comment_text", *labels).repartition(partitions)
+        return hashing.transform(with_tokens(rows)).select("tf", *labels)
+
+    with persisted(counted(train)) as counts:
+        idf = idf_estimator("tf", "features").fit(counts)
+        rows = counts if fit_rows is None else counted(fit_rows)
         estimators = [
             logistic(lab, reg=reg, prefix=f"{lab}_", max_iter=TEXT_MAX_ITER, tol=TEXT_TOL) for lab in labels
         ]
-        models = fit_all(estimators, data)
-        if fit_rows is not None:
-            data.unpersist()
-    finally:
-        feats.unpersist()
-    return TextModels(PipelineModel(stages=[*stages, *models]), list(labels), n_docs)
+        with persisted(idf.transform(rows).select("features", *labels)) as weighted:
+            models = fit_all(estimators, weighted, at_once)
+    return TextModels(PipelineModel(stages=[hashing, idf, *models]), list(labels))
+
+
+def saved_or_fitted(path: str, train: DataFrame, labels: list[str] = LABELS) -> TextModels:
+    """Models saved at ``path``, or else fitted on ``train`` and saved there."""
+    place = f"{path}/pipeline"
+    if not is_file(train.sparkSession, f"{place}/metadata/_SUCCESS"):
+        fit_text_models(train, labels).pipeline.save(place)
+    return TextModels(PipelineModel.load(place), list(labels))
 
 
 # --- workflows ---------------------------------------------------------------
 
+def one_score_per_id(models: TextModels, complete: DataFrame) -> DataFrame:
+    """One row of probabilities per id; of an id's texts, the one with the greatest scores in label order.
+
+    Scoring comes first, so only ids and probabilities are shuffled.
+    """
+    best = F.max(F.struct(*models.labels)).alias("best")
+    return models.score(complete, ["id"]).groupBy("id").agg(best).select("id", "best.*")
+
+
+def as_comments(raw: DataFrame, id: str, text: str, labels: Sequence[str] = ()) -> DataFrame:
+    """The named columns of a table under the names that the comment jobs use."""
+    require_columns(raw, [id, text, *labels])
+    return raw.select(F.col(id).alias("id"), F.col(text).alias("comment_text"), *labels)
+
+
 def score_comments(
     spark: SparkSession,
     train_path: str,
     test_path: str,
     output_path: str,
-    labels: list[str] = LABELS,
-    num_features: int = NUM_FEATURES,
-    reg: float = REG,
+    labels: Sequence[str] = LABELS,
+    id: str = "id",
+    text: str = "comment_text",
+    file_format: str = "parquet",
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Score every complete test comment per label and upsert the scores by id.
+    """Score every complete test comment per label and write one row per id.
 
-    Rejected training rows go to a new ``run=<id>`` folder of
-    ``quarantine_path`` (default: beside the output).  Test rows are reduced to one text per id (the greatest) before
-    scoring, so the table holds one row per id; rerunning replaces those rows.
+    Both inputs hold the ``id`` and ``text`` columns, the training one also the
+    labels, all as text.  Rejected training rows go to a new folder under
+    ``quarantine_path`` (default: beside the output).  ``file_format`` is that of
+    the inputs (see ``read_table``) and of the output.
     """
-    raw_train = read_train(spark, train_path)
-    raw_test = read_test(spark, test_path)
+    labels = list(labels)
+    raw_train = as_comments(read_table(spark, train_path, [id, text, *labels], file_format), id, text, labels)
+    raw_test = as_comments(read_table(spark, test_path, [id, text], file_format), id, text)
     quarantine_path = quarantine_path or output_path.rstrip("/") + "_quarantine"
     train_rejects(raw_train, labels).write.parquet(f"{quarantine_path}/run={uuid.uuid4().hex}")
-    models = fit_text_models(clean_train(raw_train, labels), labels, num_features, reg)
-    one_per_id = complete_rows(raw_test).groupBy("id").agg(F.max("comment_text").alias("comment_text"))
-    scores = models.score(one_per_id, ["id"])
-    return upsert_by_key(spark, output_path, scores, ["id"])
+    scores = one_score_per_id(fit_text_models(clean_train(raw_train, labels), labels), complete_rows(raw_test))
+    if file_format == "parquet":
+        scores.write.parquet(output_path)
+        return spark.read.parquet(output_path)
+    write_csv(scores, output_path)
+    read_back = read_table(spark, output_path, ["id", *labels], file_format)
+    return float_labels(read_back, labels)
+
+
+def score_unlabelled(documents: DataFrame, id: str, text: str, labels: Sequence[str]) -> DataFrame:
+    """Learn labels from the rows that have them all and score the other rows.
+
+    Labels are 0 or 1; rows without text take no part.
+    """
+    require_columns(documents, [id, text, *labels])
+    rows = documents.select(id, F.col(text).alias("comment_text"), *labels).where(F.col(text).isNotNull())
+    labelled = reduce(Column.__and__, [F.coalesce(F.col(lab).isin(0, 1), F.lit(False)) for lab in labels])
+    train = float_labels(rows.where(labelled), list(labels))
+    return fit_text_models(train, list(labels)).score(rows.where(~labelled).drop(*labels), [id])
+
+
+def document_label_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality and toxicity of every document that lacks one of the two labels."""
+    documents, labels = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "labels"))
+    joined = documents.select("doc_id", "text").join(labels, "doc_id", "left")
+    return score_unlabelled(joined, "doc_id", "text", ["quality", "toxic"])
 
 
 def _tables(folder: str) -> tuple[str, str]:
@@ -217,15 +257,18 @@ def multilabel_scores_compact(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_widen(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-label score tables joined to the test ids one label at a time."""
+    """Per-label score tables joined to the test ids one label at a time; written."""
     train_path, test_path = _tables(tables)
     models = fit_text_models(clean_train(read_train(spark, train_path)))
     complete = complete_rows(read_test(spark, test_path))
-    scored = models.score(complete, ["id"]).persist(StorageLevel.MEMORY_AND_DISK)
-    out = complete.select("id")
-    for lab in LABELS:
-        out = join_scores(out, scored.select("id", lab), "id")
-    return out
+    out = f"{run_folder(spark, 'comment_scores_wide')}/scores"
+    # Dealt by id once: all six joins find their rows in place.
+    with persisted(models.score(complete, ["id"]).repartition("id")) as scored:
+        wide = scored.select("id")
+        for lab in LABELS:
+            wide = join_scores(wide, scored.select("id", lab), "id")
+        wide.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # --- ingest and quarantine ------------------------------------------------------
@@ -295,7 +338,8 @@ def train_preview(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
 def id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Ids on two or more valid rows, with how many distinct versions they carry."""
     valid = valid_rows(read_train(spark, _tables(tables)[0]))
-    version = F.struct("comment_text", *LABELS)
+    # A digest stands for the text, which then needn't be shuffled.
+    version = F.sha2(F.to_json(F.struct("comment_text", *LABELS)), 256)
     per_id = valid.groupBy("id").agg(
         F.count(F.lit(1)).alias("occurrences"), F.countDistinct(version).alias("versions")
     )
@@ -316,10 +360,10 @@ def hashed_term_counts_test(spark: SparkSession, tables: str, num_features: int
 
 
 def training_idf(spark: SparkSession, train_path: str, num_features: int = NUM_FEATURES) -> tuple[DataFrame, int]:
-    docs = with_tokens(valid_rows(read_train(spark, train_path)).select("comment_text"))
-    docs = docs.select("tokens").persist(StorageLevel.MEMORY_AND_DISK)
-    n_docs = docs.count()
-    return idf_table(document_frequency(docs, "tokens", num_features), n_docs), n_docs
+    """(bucket, df, idf) over valid training rows, and their number."""
+    valid = valid_rows(read_train(spark, train_path))
+    n_docs = valid.count()
+    return idf_table(document_frequency(with_tokens(valid), "tokens", num_features), n_docs), n_docs
 
 
 def idf_weights(spark: SparkSession, tables: str) -> DataFrame:
@@ -389,6 +433,22 @@ def label_models(spark: SparkSession, tables: str) -> DataFrame:
     return wide.select("rows", F.inline(rows)).select("label", "rows", "intercept", "log_loss")
 
 
+def token_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """What one more occurrence of each training token adds to each label's log-odds; written."""
+    train = clean_train(read_train(spark, _tables(tables)[0]))
+    models = fit_text_models(train)
+    tokens = token_doc_freq(spark, tables).select("token", "df")
+    buckets = term_count_rows(tokens.withColumn("tokens", F.array("token")), ["token", "df"], "tokens").drop("count")
+    idf = models.pipeline.stages[1].idf.toArray()
+    weights = np.stack([idf * models.model(lab).coefficients.toArray() for lab in LABELS], axis=1)
+    # One row per bucket of the hashed space, whose width is fixed.
+    by_bucket = spark.createDataFrame(pd.DataFrame(weights, columns=LABELS).reset_index(names="bucket"))
+    out = f"{run_folder(spark, 'comment_token_weights')}/weights"
+    by_bucket = by_bucket.withColumn("bucket", F.col("bucket").cast("int"))
+    buckets.join(by_bucket, "bucket").select("token", "df", "bucket", *LABELS).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def toxic_trial_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Fit ``toxic`` on the first 5,000 valid rows (total order) and score every valid row."""
     train = clean_train(read_train(spark, _tables(tables)[0]))
@@ -405,25 +465,35 @@ def toxic_trial_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 def holdout_auc(spark: SparkSession, tables: str) -> DataFrame:
     """Per label: train and held-out sizes, held-out positives and exact ROC AUC."""
-    train = clean_train(read_train(spark, _tables(tables)[0]))
-    draw = uniform_draw("split", F.col("id"))
-    marked = train.withColumn("is_train", draw < 0.8).persist(StorageLevel.MEMORY_AND_DISK)
-    fit_part = marked.where("is_train")
-    held = marked.where(~F.col("is_train"))
+    train = clean_train(read_train(spark, _tables(tables)[0])).withColumn("is_train", in_training(F.col("id")))
+    fit_part, held = train_test_split(train, "is_train")
     models = fit_text_models(fit_part)
+    train_rows = fit_part.count()
     held = held.select("comment_text", *[F.col(lab).alias(f"y_{lab}") for lab in LABELS])
-    scored = models.score(held, [f"y_{lab}" for lab in LABELS]).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = marked.agg(
-        F.count_if("is_train").alias("train_rows"),
-        F.count_if(~F.col("is_train")).alias("holdout_rows"),
-        *[F.count_if(~F.col("is_train") & (F.col(lab) == 1)).alias(f"pos_{lab}") for lab in LABELS],
-    ).first()
     rows = []
-    for lab in LABELS:
-        auc = roc_auc(scored, f"y_{lab}", lab)
-        rows.append((lab, counts["train_rows"], counts["holdout_rows"], counts[f"pos_{lab}"], auc))
-    scored.unpersist()
-    marked.unpersist()
+    with persisted(models.score(held, [f"y_{lab}" for lab in LABELS], "double")) as scored:
+        counts = scored.agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f"y_{lab}") == 1).alias(lab) for lab in LABELS]
+        ).first()
+        for lab in LABELS:
+            rows.append((lab, train_rows, counts["rows"], counts[lab], roc_auc(scored, f"y_{lab}", lab)))
     return spark.createDataFrame(
         rows, "label string, train_rows bigint, holdout_rows bigint, holdout_positives bigint, auc double"
     )
+
+
+# --- SQL over named tables ---------------------------------------------------------
+
+VALID_LABELS_QUERY = "SELECT * FROM train WHERE " + " AND ".join(f"{lab} IN ('0', '1')" for lab in LABELS)
+
+
+def sql_over_tables(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run a SQL query over tables given by name, which become temporary views of the session."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def label_filter_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled comments whose six labels are all exactly '0' or '1', by SQL."""
+    return sql_over_tables(spark, VALID_LABELS_QUERY, train=read_train(spark, _tables(tables)[0]))

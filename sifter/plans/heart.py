@@ -13,16 +13,19 @@ elimination, and an unpenalised logistic regression for holdout metrics.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.functions.draws import joined_key, uniform_draw
-from sifter.functions.parsing import NUMBER_PATTERN, parse_float, trim_space
+from sifter.functions.draws import joined_key
+from sifter.functions.parsing import NUMBER_PATTERN, trim_space
+from sifter.operators.cleaning import parse_complete_rows, require_columns, sentinel_to_null
 from sifter.operators.features import assemble_features
-from sifter.operators.metrics import roc_auc, threshold_metrics
-from sifter.operators.models import logistic, positive_probability
+from sifter.operators.metrics import accuracy_expr, binned_roc_auc, roc_auc, threshold_metrics
+from sifter.operators.models import decision_tree, logistic, positive_probability, random_forest
+from sifter.operators.partitioning import dealt, persisted
+from sifter.operators.sampling import in_training, train_test_split
 from sifter.operators.selection import (
     backward_elimination,
     elimination_rounds,
@@ -31,7 +34,6 @@ from sifter.operators.selection import (
     glm_fit,
     glm_fit_statistics,
 )
-from sifter.operators.partitioning import persist_spread
 from sifter.session import run_folder
 from sifter.sources.tables import HEART_COLUMNS, HEART_FEATURES, read_table, table_path
 
@@ -39,42 +41,40 @@ log = logging.getLogger(__name__)
 
 FEATURES = HEART_FEATURES
 OUTCOME = "TenYearCHD"
-UNUSED = "education"
+UNUSED = ("education",)
 MEASURES = ["age", "cigsPerDay", "totChol", "sysBP", "diaBP", "BMI", "heartRate", "glucose"]
 SENTINEL = "NA"
 TRAIN_FRACTION = 0.8
 
 
-def read_heart(spark: SparkSession, path: str) -> DataFrame:
+def read_heart(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read the study table (a file or every file of a folder) as strings."""
-    return read_table(spark, path, HEART_COLUMNS)
+    return read_table(spark, path, HEART_COLUMNS, file_format)
 
 
-def split_draw(columns: list[str] = HEART_COLUMNS) -> F.Column:
-    """Uniform draw from the row's raw values joined by '|' (null as empty)."""
-    return uniform_draw("split", joined_key(columns))
+def clean_study(
+    raw: DataFrame,
+    features: Sequence[str] = FEATURES,
+    outcome: str = OUTCOME,
+    unused: Sequence[str] = UNUSED,
+    with_split: bool = False,
+) -> DataFrame:
+    """The features and ``label`` as floats; with ``with_split`` also ``is_train``.
 
-
-def clean_heart(raw: DataFrame, keep_draw: bool = False) -> DataFrame:
-    """14 float features and ``label``; with ``keep_draw`` also the split draw ``_draw``."""
-    kept = [c for c in HEART_COLUMNS if c != UNUSED]
-    extra = [split_draw().alias("_draw")] if keep_draw else []
-    nulled = raw.select(*[F.when(F.col(c) != SENTINEL, F.col(c)).alias(c) for c in kept], *extra)
-    complete = nulled.dropna(how="any", subset=kept)
-    parsed = complete.select(*[parse_float(c, keep_nan=False).alias(c) for c in kept], *(["_draw"] if keep_draw else []))
-    good = parsed.dropna(how="any", subset=kept)
-    return good.withColumnRenamed(OUTCOME, "label")
-
-
-def split_heart(clean_with_draw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    train = clean_with_draw.where(F.col("_draw") < TRAIN_FRACTION).drop("_draw")
-    test = clean_with_draw.where(~(F.col("_draw") < TRAIN_FRACTION)).drop("_draw")
-    return train, test
+    Columns other than ``unused`` must be complete.  The split draws from the
+    row's raw values, all columns joined by '|' with null as empty.
+    """
+    require_columns(raw, [*features, outcome])
+    kept = [c for c in raw.columns if c not in unused]
+    split = {"is_train": in_training(joined_key(raw.columns), TRAIN_FRACTION)} if with_split else {}
+    numeric = [*features, outcome]
+    rows = sentinel_to_null(raw.withColumns(split), SENTINEL, kept)
+    return parse_complete_rows(rows, numeric, kept).select(*features, F.col(outcome).alias("label"), *split)
 
 
 def ingest(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Clean the study table and write it."""
-    clean_heart(read_heart(spark, input_path)).write.parquet(output_path)
+    clean_study(read_heart(spark, input_path)).write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -122,14 +122,14 @@ def completeness_by_order(spark: SparkSession, tables: str) -> DataFrame:
     def present(c: str) -> F.Column:
         return F.col(c).isNotNull() & (F.col(c) != SENTINEL)
 
-    others = [c for c in HEART_COLUMNS if c != UNUSED]
+    others = [c for c in HEART_COLUMNS if c not in UNUSED]
     all_others = F.lit(True)
     for c in others:
         all_others = all_others & present(c)
     wide = raw.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(all_others).alias("column_first"),
-        F.count_if(all_others & present(UNUSED)).alias("rows_first"),
+        F.count_if(all_others & present(UNUSED[0])).alias("rows_first"),
     )
     rows = F.array(
         F.struct(F.lit("drop_column_first").alias("order_name"), F.col("column_first").alias("rows")),
@@ -141,8 +141,8 @@ def completeness_by_order(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_counts(spark: SparkSession, tables: str) -> DataFrame:
-    clean = clean_heart(read_heart(spark, _table(tables)), keep_draw=True)
-    side = F.when(F.col("_draw") < TRAIN_FRACTION, F.lit("train")).otherwise(F.lit("test"))
+    clean = clean_study(read_heart(spark, _table(tables)), with_split=True)
+    side = F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
     return clean.groupBy(side.alias("split")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
     )
@@ -150,7 +150,7 @@ def split_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def measure_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of each measurement, all columns in one aggregation."""
-    clean = clean_heart(read_heart(spark, _table(tables)))
+    clean = clean_study(read_heart(spark, _table(tables)))
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     wide = clean.agg(*[F.percentile_approx(m, probs, accuracy).alias(m) for m in MEASURES])
     rows = F.array(
@@ -165,90 +165,123 @@ def measure_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 1
 
 # --- GLM and elimination -------------------------------------------------------
 
-def _persisted_clean(spark: SparkSession, tables: str) -> DataFrame:
-    return persist_spread(clean_heart(read_heart(spark, _table(tables))))
+def clean_rows(spark: SparkSession, tables: str, with_split: bool = False) -> DataFrame:
+    """Clean rows, dealt out for the fits that read them again and again."""
+    return dealt(clean_study(read_heart(spark, _table(tables)), with_split=with_split))
 
 
 def glm_coefficient_table(spark: SparkSession, tables: str) -> DataFrame:
-    model = glm_fit(_persisted_clean(spark, tables), FEATURES)
-    return glm_coefficients(spark, model, FEATURES)
+    with persisted(clean_rows(spark, tables)) as clean:
+        return glm_coefficients(spark, glm_fit(clean, FEATURES), FEATURES)
 
 
 def glm_statistics_table(spark: SparkSession, tables: str) -> DataFrame:
-    return glm_fit_statistics(spark, glm_fit(_persisted_clean(spark, tables), FEATURES))
-
-
-def eliminate(spark: SparkSession, tables: str):
-    return backward_elimination(_persisted_clean(spark, tables), FEATURES, "label")
+    with persisted(clean_rows(spark, tables)) as clean:
+        return glm_fit_statistics(spark, glm_fit(clean, FEATURES))
 
 
 def backward_elimination_table(spark: SparkSession, tables: str) -> DataFrame:
-    return elimination_summary(spark, eliminate(spark, tables), FEATURES)
+    with persisted(clean_rows(spark, tables)) as clean:
+        return elimination_summary(spark, backward_elimination(clean, FEATURES), FEATURES)
 
 
 def elimination_rounds_table(spark: SparkSession, tables: str) -> DataFrame:
-    return elimination_rounds(spark, eliminate(spark, tables))
+    with persisted(clean_rows(spark, tables)) as clean:
+        return elimination_rounds(spark, backward_elimination(clean, FEATURES))
 
 
-# --- logistic models on the split ------------------------------------------------
+# --- models on the split ---------------------------------------------------------
 
-def fit_on_split(clean_with_draw: DataFrame, features: list[str]):
-    """Fit an unpenalised logistic model on the training side; return (model, test rows)."""
-    train, test = split_heart(clean_with_draw)
-    train_vec = persist_spread(assemble_features(train, features))
-    model = logistic("label", reg=0.0).fit(train_vec)
-    train_vec.unpersist()
-    return model, assemble_features(test, features)
+def score_holdout(clean: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Fit an unpenalised logistic model on the training side and score the other.
 
-
-def score_test(clean_with_draw: DataFrame, features: list[str]) -> DataFrame:
-    model, test = fit_on_split(clean_with_draw, features)
-    scored = model.transform(test)
+    Adds ``probability`` and ``prediction`` to the held-out rows of ``clean``.
+    """
+    train, test = train_test_split(clean, "is_train")
+    with persisted(assemble_features(train, features).select("features", "label")) as rows:
+        model = logistic("label", reg=0.0).fit(rows)
+    scored = model.transform(assemble_features(test, features))
     return scored.withColumn("probability", positive_probability("probability", "double"))
 
 
 def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    clean = clean_heart(read_heart(spark, _table(tables)), keep_draw=True)
-    scored = score_test(clean, FEATURES).select("label", "probability").persist(StorageLevel.MEMORY_AND_DISK)
-    return threshold_metrics(scored, "label", "probability")
+    with persisted(clean_rows(spark, tables, with_split=True)) as clean:
+        return threshold_metrics(score_holdout(clean, FEATURES), "label", "probability")
 
 
 def roc_auc_binned(spark: SparkSession, tables: str, num_bins: int = 1000) -> DataFrame:
-    clean = clean_heart(read_heart(spark, _table(tables)), keep_draw=True)
-    scored = score_test(clean, FEATURES).select("label", "probability").persist(StorageLevel.MEMORY_AND_DISK)
-    n = scored.count()
-    auc = roc_auc(scored, "label", "probability", num_bins=num_bins)
-    return spark.createDataFrame([(n, auc)], "rows bigint, auc double")
-
+    with persisted(clean_rows(spark, tables, with_split=True)) as clean:
+        scored = score_holdout(clean, FEATURES)
+        auc = binned_roc_auc(scored, "label", "probability", num_bins)
+        return spark.createDataFrame([(scored.count(), auc)], "rows bigint, auc double")
 
-def select_and_sweep(spark: SparkSession, input_path: str):
-    """Eliminate features on all clean rows, then sweep thresholds on the holdout.
 
-    Returns (metrics table, elimination result); raises when no feature survives.
-    """
-    raw = read_heart(spark, input_path)
-    clean = persist_spread(clean_heart(raw, keep_draw=True))
-    result = backward_elimination(clean.drop("_draw"), FEATURES, "label")
+def surviving_features(clean: DataFrame, features: Sequence[str]) -> list[str]:
+    """Features left by backward elimination over all rows; an error if there are none."""
+    result = backward_elimination(clean, list(features))
     log.info("elimination order: %s", [d[0] for d in result.dropped])
     log.info("surviving features: %s", result.survivors)
     if not result.survivors:
         raise ValueError("backward elimination removed every feature; no model can be fitted")
-    scored = score_test(clean, result.survivors).select("label", "probability")
-    return threshold_metrics(scored.persist(StorageLevel.MEMORY_AND_DISK), "label", "probability"), result
+    return result.survivors
+
+
+def select_and_sweep(
+    spark: SparkSession,
+    input_path: str,
+    features: Sequence[str] = FEATURES,
+    outcome: str = OUTCOME,
+    unused: Sequence[str] = UNUSED,
+    columns: Sequence[str] = HEART_COLUMNS,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Eliminate features on all clean rows, then report held-out metrics at five thresholds.
+
+    ``columns`` are those of the input, a file or a folder of files.
+    """
+    raw = read_table(spark, input_path, list(columns), file_format)
+    with persisted(dealt(clean_study(raw, features, outcome, unused, with_split=True))) as clean:
+        scored = score_holdout(clean, surviving_features(clean, features))
+        return threshold_metrics(scored, "label", "probability")
 
 
 def risk_selection_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    return select_and_sweep(spark, _table(tables))[0]
+    return select_and_sweep(spark, _table(tables))
 
 
 def risk_scoring(spark: SparkSession, tables: str) -> DataFrame:
-    """Holdout rows scored by a logistic model on the surviving features; written as a table."""
-    raw = read_heart(spark, _table(tables))
-    clean = persist_spread(clean_heart(raw, keep_draw=True))
-    survivors = backward_elimination(clean.drop("_draw"), FEATURES, "label").survivors
-    if not survivors:
-        raise ValueError("backward elimination removed every feature; no model can be fitted")
-    scored = score_test(clean, survivors)
+    """Held-out rows scored by a logistic model on the surviving features; written as a table."""
     out = f"{run_folder(spark, 'heart_risk_scores')}/scores"
-    scored.select(*FEATURES, "label", "probability", "prediction").write.parquet(out)
+    with persisted(clean_rows(spark, tables, with_split=True)) as clean:
+        scored = score_holdout(clean, surviving_features(clean, FEATURES))
+        scored.select(*FEATURES, "label", "probability", "prediction").write.parquet(out)
     return spark.read.parquet(out)
+
+
+def compare_on_split(
+    raw: DataFrame, numeric: Sequence[str], label: str, unused: Sequence[str] = UNUSED, seed: int = 42
+) -> DataFrame:
+    """(model, split, rows, accuracy, auc) of a logistic model, a tree and a forest on the same rows."""
+    estimators = {
+        "logistic": logistic("label", reg=0.0),
+        "decision_tree": decision_tree("label", seed=seed),
+        "random_forest": random_forest("label", seed=seed),
+    }
+    clean = assemble_features(clean_study(raw, numeric, label, unused, with_split=True), list(numeric))
+    found = []
+    with persisted(dealt(clean.select("features", "label", "is_train"))) as rows:
+        for name, estimator in estimators.items():
+            model = estimator.fit(rows.where("is_train"))
+            scored = model.transform(rows).withColumn("p", positive_probability("probability", "double"))
+            for split, own in (("train", scored.where("is_train")), ("test", scored.where("not is_train"))):
+                predicted = F.when(F.col("p") > 0.5, 1.0).otherwise(0.0)
+                measured = own.agg(F.count(F.lit(1)), accuracy_expr("label", predicted)).first()
+                found.append((name, split, *measured, roc_auc(own, "label", "p")))
+    return raw.sparkSession.createDataFrame(
+        found, "model string, split string, rows bigint, accuracy double, auc double"
+    )
+
+
+def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether trees predict heart disease better than the logistic model."""
+    return compare_on_split(read_heart(spark, _table(tables)), FEATURES, OUTCOME)

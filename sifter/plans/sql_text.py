@@ -6,7 +6,7 @@ from __future__ import annotations
 # define it (surrounding white space allowed).
 WS = "[ \\t\\n\\v\\f\\r]"
 NUMBER = (
-    f"^{WS}*(?:[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity|NaN){WS}*$"
+    f"^{WS}*(?:[+-]?(?:[0-9]+(?:\\.[0-9]*)?)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity|NaN){WS}*$"
 )
 
 

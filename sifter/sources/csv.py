@@ -20,10 +20,14 @@ def csv_scan(
     columns: list[str] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read a headered CSV file or folder; every column is a nullable string."""
+    """Read a headered CSV file or folder; every column is a nullable string.
+
+    With ``columns`` the schema is declared, and a file whose header differs
+    from it raises an error.
+    """
     reader = spark.read.option("header", True).option("inferSchema", False)
     if columns is not None:
-        reader = reader.schema(string_schema(columns))
+        reader = reader.schema(string_schema(columns)).option("enforceSchema", False)
     if multiline:
         reader = reader.option("multiLine", True).option("escape", '"')
     return reader.csv(path)
@@ -36,14 +40,12 @@ def csv_scan_directory(
     return csv_scan(spark, directory.rstrip("/") + "/", columns=columns, multiline=multiline)
 
 
-def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Write a headered CSV folder that reads back exactly.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headered CSV folder that reads back exactly, one file per partition.
 
     Every non-null field is double-quoted with inner quotes doubled; null is an
     empty unquoted field.  Surrounding white space is written as it is.
     """
-    if num_files is not None:
-        df = df.repartition(num_files)
     (
         df.write.mode("errorifexists")
         .option("header", True)

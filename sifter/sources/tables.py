@@ -8,8 +8,6 @@ columns a job selects.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,18 +45,33 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a Parquet table (file or folder) with a declared all-string schema."""
-    return spark.read.schema(string_schema(columns)).parquet(path)
+def read_table(spark: SparkSession, path: str, columns: list[str], file_format: str = "parquet") -> DataFrame:
+    """Read a table (file or folder) with a declared all-string schema.
+
+    ``file_format`` is ``parquet``, ``csv``, or ``multiline_csv`` for files whose
+    quoted fields hold line breaks.
+    """
+    if file_format == "parquet":
+        return spark.read.schema(string_schema(columns)).parquet(path)
+    from sifter.sources.csv import csv_scan
+
+    return csv_scan(spark, path, columns, multiline=file_format == "multiline_csv")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True for a single file, in whichever store the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isFile()
 
 
-def stream_source_pattern(path: str) -> str:
+def stream_source_pattern(spark: SparkSession, path: str) -> str:
     """A path a file stream source can watch.
 
     A folder is watched as it is.  A single file is watched through a glob that
     matches only that file, since a stream source needs a folder or a pattern.
     """
-    if os.path.isfile(path) and not path.endswith("]"):
+    if is_file(spark, path) and not path.endswith("]"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -70,4 +83,4 @@ def stream_table(
     reader = spark.readStream.schema(string_schema(columns))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_source_pattern(path))
+    return reader.parquet(stream_source_pattern(spark, path))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sifter.plans.comments import clean_train, train_rejects
-from sifter.plans.heart import clean_heart
+from sifter.plans.heart import clean_study
 from sifter.sources.tables import COMMENT_TRAIN_COLUMNS, HEART_COLUMNS, stream_table
 from sifter.streaming.runner import start
 
@@ -24,7 +24,7 @@ def clean_heart_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append cleaned heart-study rows to a Parquet table (file sink, exactly once)."""
-    clean = clean_heart(stream_table(spark, source, HEART_COLUMNS, files_per_trigger))
+    clean = clean_study(stream_table(spark, source, HEART_COLUMNS, files_per_trigger))
     writer = clean.writeStream.format("parquet").outputMode("append").option("path", output_path)
     return start(writer, checkpoint, available_now)
 
@@ -37,18 +37,17 @@ def validate_comments_stream(
     checkpoint: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Split arriving labelled comments into clean rows and a quarantine.
 
-    Each micro-batch writes both outputs under ``batch=<id>``; a batch replayed
-    after a failure overwrites its own folders, so no row is lost or repeated.
+    Each output is a stream of its own with a Parquet file sink, which commits
+    every micro-batch exactly once.
     """
     raw = stream_table(spark, source, COMMENT_TRAIN_COLUMNS, files_per_trigger)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        clean_train(batch).write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
-        train_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        batch.unpersist()
-
-    return start(raw.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    queries = []
+    for name, rows, path in (
+        ("clean", clean_train(raw), clean_path), ("quarantine", train_rejects(raw), quarantine_path)
+    ):
+        writer = rows.writeStream.format("parquet").outputMode("append").option("path", path)
+        queries.append(start(writer, f"{checkpoint}/{name}", available_now))
+    return queries

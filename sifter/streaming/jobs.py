@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sifter.operators.models import logistic
-from sifter.operators.upsert import read_latest
+from sifter.operators.upsert import read_current
 from sifter.plans import census
-from sifter.plans.comments import clean_train, fit_text_models, read_train
+from sifter.plans.comments import clean_train, read_train, saved_or_fitted
 from sifter.session import run_folder
 from sifter.sources.tables import table_path
 from sifter.streaming.ingest import clean_heart_stream, validate_comments_stream
@@ -32,32 +32,31 @@ def heart_cohort_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def comment_label_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "comment_stream_ingest")
-    drain(
-        validate_comments_stream(
-            spark, table_path(tables, "comment_train"), f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint"
-        )
-    )
+    for query in validate_comments_stream(
+        spark, table_path(tables, "comment_train"), f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoint"
+    ):
+        drain(query)
     return spark.read.parquet(f"{out}/clean").select(*CONTENT_COLUMNS)
 
 
 def comment_score_stream(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "comment_stream_scores")
-    models = fit_text_models(clean_train(read_train(spark, table_path(tables, "comment_train"))))
+    train = clean_train(read_train(spark, table_path(tables, "comment_train")))
+    # A restarted job finds the models saved and doesn't fit them again.
+    models = saved_or_fitted(f"{out}/models", train)
     drain(
-        score_comments_stream(
-            spark, models, table_path(tables, "comment_test"), f"{out}/scores", f"{out}/checkpoint"
-        )
+        score_comments_stream(spark, models, table_path(tables, "comment_test"), f"{out}/scores", f"{out}/checkpoint")
     )
-    return read_latest(spark, f"{out}/scores")
+    return read_current(spark, f"{out}/scores", ["id"])
 
 
 def census_test_stream_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "census_stream_accuracy")
-    prepared = census.prepare(spark, table_path(tables, "census_train"), table_path(tables, "census_test"))
-    model = logistic("label", reg=0.0).fit(prepared.train)
+    with census.prepared(*census.clean_pair(spark, tables)) as (coding, train, _):
+        model = logistic("label", reg=0.0).fit(train)
     drain(
         census_accuracy_stream(
-            spark, prepared, model, table_path(tables, "census_test"), f"{out}/totals", f"{out}/checkpoint"
+            spark, coding, model, table_path(tables, "census_test"), f"{out}/totals", f"{out}/checkpoint"
         )
     )
-    return read_latest(spark, f"{out}/totals")
+    return read_current(spark, f"{out}/totals", [])

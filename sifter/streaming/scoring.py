@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sifter.operators.features import assemble_features
-from sifter.operators.upsert import upsert_by_key
+from sifter.operators.upsert import write_load
 from sifter.plans import census
-from sifter.plans.comments import TextModels, complete_rows
+from sifter.plans.comments import TextModels, complete_rows, one_score_per_id
 from sifter.sources.tables import CENSUS_COLUMNS, COMMENT_TEST_COLUMNS, stream_table
 from sifter.streaming.runner import start
 
@@ -23,24 +23,23 @@ def score_comments_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Score arriving comments and upsert one row per id into ``output_path``.
+    """Score arriving comments; each micro-batch adds its rows to the keyed table ``output_path``.
 
-    Within a micro-batch an id keeps its greatest text; across batches the later
-    batch replaces earlier scores.  A replayed batch repeats the same upsert.
+    A later micro-batch wins an id, and a replayed one adds the same rows again,
+    which changes nothing.  Read with ``sifter.operators.upsert.read_current``.
     """
     complete = complete_rows(stream_table(spark, source, COMMENT_TEST_COLUMNS, files_per_trigger))
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        one_per_id = batch.groupBy("id").agg(F.max("comment_text").alias("comment_text"))
-        upsert_by_key(batch.sparkSession, output_path, models.score(one_per_id, ["id"]), ["id"])
+    def add_scores(batch: DataFrame, batch_id: int) -> None:
+        write_load(one_score_per_id(models, batch), output_path, batch_id)
 
-    return start(complete.writeStream.foreachBatch(upsert_batch), checkpoint, available_now)
+    return start(complete.writeStream.foreachBatch(add_scores), checkpoint, available_now)
 
 
 def census_accuracy_stream(
     spark: SparkSession,
-    prepared: "census.Prepared",
-    model,
+    coding: census.Coding,
+    model: Model,
     source: str,
     output_path: str,
     checkpoint: str,
@@ -50,19 +49,15 @@ def census_accuracy_stream(
     """Running (rows, correct, accuracy) of ``model`` on arriving census records.
 
     The counts are a global streaming aggregation whose state lives in the
-    checkpoint; each micro-batch writes the one-row result as a new version of
-    ``output_path`` (read it with ``sifter.operators.upsert.read_latest``).
+    checkpoint; each micro-batch adds its one row to ``output_path`` as a load.
     """
     raw = stream_table(spark, source, CENSUS_COLUMNS, files_per_trigger)
-    coded = assemble_features(census.code(census.clean_census(raw), prepared.indexer), census.FEATURES)
-    scored = model.transform(coded)
+    scored = model.transform(coding.apply(census.clean_records(raw)))
     hit = F.when(F.col("label") == F.col("prediction"), 1).otherwise(0)
     counts = scored.agg(F.count(F.lit(1)).alias("rows"), F.sum(hit).cast("bigint").alias("correct"))
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
+    def add_totals(batch: DataFrame, batch_id: int) -> None:
         totals = batch.select("rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"))
-        # One version per micro-batch; a replayed batch rewrites only its own version.
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/v={batch_id + 1}")
+        write_load(totals, output_path, batch_id)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write_totals)
-    return start(writer, checkpoint, available_now)
+    return start(counts.writeStream.outputMode("complete").foreachBatch(add_totals), checkpoint, available_now)

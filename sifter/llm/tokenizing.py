@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
-#: Words in each of the two halves of the memory.
-WORDS_REMEMBERED = 250_000
+#: Words, and parts of words, in each of the two halves of their memories.
+WORDS_REMEMBERED = 100_000
+PARTS_REMEMBERED = 250_000
 #: Characters that are encoded at a time.
 CHARACTERS_AT_ONCE = 1_000_000
 #: Control characters that Python takes for white space and tokenizers do not.
@@ -25,6 +27,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Memory(dict):
+    """Ids of words; when it is full, those not asked for since it last was are forgotten."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size = size
+        self.older: dict[str, bytes] = {}
+
+    def lacking(self, words: set[str]) -> set[str]:
+        """The words that are not remembered; room is made for them."""
+        missing = words.difference(self)
+        if len(self) + len(missing) > self.size:
+            self.older = dict(self)
+            self.clear()
+            missing = words
+        known = missing & self.older.keys()
+        self.update((word, self.older[word]) for word in known)
+        return missing - known
+
+
 class TextEncoder:
     """Encodes texts with a file of the ``tokenizers`` library, without special tokens around them.
 
@@ -41,13 +68,18 @@ class TextEncoder:
         self.by_word = self.encoded(["One word\n\n of two"]) == [b"".join(self.encoded(["One", "word", "of", "two"]))]
         # True if letters and the signs behind them are encoded apart, in either case alike.
         self.by_sign = self.by_word and self.encoded(["Word),"]) == [b"".join(self.encoded(["word", "),"]))]
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # True if lower-case English letters reach the tokenizer's model as they are.
+        self.by_letter = self.by_sign and [self.of_letters("tokenizers")] == self.encoded(["tokenizers"])
+        self.words, self.parts = Memory(WORDS_REMEMBERED), Memory(PARTS_REMEMBERED)
+
+    def of_letters(self, word: str) -> bytes:
+        """Ids of a word that needs no preparation."""
+        return packed([token.id for token in self.tokenizer.model.tokenize(word)])
 
     def encoded(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, ID).tobytes() for one in found]
+        return [packed(one.ids) for one in found]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, in order, as little-endian 32-bit numbers."""
@@ -67,22 +99,22 @@ class TextEncoder:
             for word in words:
                 if word.isascii() and (match := WORD_AND_SIGNS.fullmatch(word)):
                     parts[word] = (match[1].lower(), match[2]) if match[2] else (match[1].lower(),)
-        new = list({part for own in parts.values() for part in own}.difference(self.recent))
-        self.recent.update(zip(new, self.encoded(new), strict=True))
-        self.recent.update((word, b"".join([self.recent[part] for part in own])) for word, own in parts.items())
+        new = self.parts.lacking({part for own in parts.values() for part in own})
+        if self.by_letter:
+            plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
+            self.parts.update((part, self.of_letters(part)) for part in plain)
+            new -= plain
+        others = list(new)
+        self.parts.update(zip(others, self.encoded(others), strict=True))
+        ids = self.parts.__getitem__
+        self.words.update((word, b"".join(map(ids, own))) for word, own in parts.items())
 
     def encode_some(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of texts that fit in memory together with their words."""
         plain = [self.by_word and not any(c in text for c in UNCLEAR_SPACE) for text in texts]
         words = [text.split() if own else [] for text, own in zip(texts, plain, strict=True)]
-        missing = set().union(*words).difference(self.recent)
-        if len(self.recent) + len(missing) > WORDS_REMEMBERED:
-            self.older, self.recent = self.recent, {}
-            missing = set().union(*words)
-        known = missing & self.older.keys()
-        self.recent.update((word, self.older[word]) for word in known)
-        self.learn(missing - known)
-        ids = self.recent.__getitem__
+        self.learn(self.words.lacking(set().union(*words)))
+        ids = self.words.__getitem__
         for text, own, split in zip(texts, plain, words, strict=True):
             yield b"".join(map(ids, split)) if own else self.encoded([text])[0]
 

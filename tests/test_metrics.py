@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sifter.operators.metrics import accuracy, roc_auc, sensitivity, specificity, threshold_metrics
+from sifter.operators.metrics import accuracy, binned_roc_auc, roc_auc, sensitivity, specificity, threshold_metrics
 
 
 def brute_auc(pairs):
@@ -33,7 +33,7 @@ def test_exact_auc_counts_ties_half(scored):
 
 def test_binned_auc_close_to_exact(scored):
     rows, df = scored
-    assert roc_auc(df, "label", "score", num_bins=50) == pytest.approx(brute_auc(rows), abs=0.02)
+    assert binned_roc_auc(df, "label", "score", num_bins=50) == pytest.approx(brute_auc(rows), abs=0.02)
 
 
 def test_auc_null_without_both_classes(spark):

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
 
-from sifter.operators.selection import coefficient_rows, glm_fit
+from sifter.operators.models import random_forest
+from sifter.operators.partitioning import dealt, persisted
+from sifter.operators.selection import backward_elimination, coefficient_rows, glm_fit
 from sifter.plans import census, comments, heart
+from sifter.sources.csv import write_csv
+from sifter.sources.tables import HEART_COLUMNS, read_table
 
 
 def newton_logit(x: np.ndarray, y: np.ndarray, iters: int = 50):
@@ -25,7 +30,7 @@ def newton_logit(x: np.ndarray, y: np.ndarray, iters: int = 50):
 
 
 def test_glm_matches_newton(spark, sf001):
-    clean = heart.clean_heart(heart.read_heart(spark, f"{sf001}/heart_cohort.parquet"))
+    clean = heart.clean_study(heart.read_heart(spark, f"{sf001}/heart_cohort.parquet"))
     features = ["male", "age", "sysBP", "glucose"]
     pdf = clean.select(*features, "label").toPandas().astype("float64")
     w, se = newton_logit(pdf[features].to_numpy(), pdf["label"].to_numpy())
@@ -37,7 +42,8 @@ def test_glm_matches_newton(spark, sf001):
 
 
 def test_elimination_keeps_planted_signal(spark, sf001):
-    result = heart.eliminate(spark, sf001)
+    with persisted(heart.clean_rows(spark, sf001)) as clean:
+        result = backward_elimination(clean, heart.FEATURES)
     assert {"age", "male", "sysBP"} <= set(result.survivors)
     for feature, _, p in result.dropped:
         assert p > 0.05
@@ -78,3 +84,88 @@ def test_test_predictions_follow_probability(spark, sf001):
     assert set(labels) <= {"<=60K", ">60K"}
     for r in rows:
         assert (r.predicted_band == ">60K") == (r.probability > 0.5)
+
+
+def test_a_constant_feature_is_named(spark):
+    rows = [(float(i % 7), 3.0, float(i % 2)) for i in range(60)]
+    table = spark.createDataFrame(rows, "a double, b double, label double")
+    with pytest.raises(ValueError, match="feature b"):
+        glm_fit(table, ["a", "b"])
+
+
+def test_holdout_metrics_equal_a_newton_fit(spark, sf001):
+    clean = heart.clean_study(heart.read_heart(spark, f"{sf001}/heart_cohort.parquet"), with_split=True).toPandas()
+    train, test = clean[clean["is_train"]].astype(float), clean[~clean["is_train"]].astype(float)
+    weights, _ = newton_logit(train[heart.FEATURES].to_numpy(), train["label"].to_numpy())
+    p = 1 / (1 + np.exp(-test[heart.FEATURES].to_numpy() @ weights[:-1] - weights[-1]))
+    y = test["label"].to_numpy()
+    wins = (p[y == 1][:, None] > p[y == 0]).mean()
+    for row in heart.threshold_sweep(spark, sf001).collect():
+        assert row["accuracy"] == pytest.approx(((p > row["threshold"]) == y).mean(), abs=0.006)
+        assert row["auc"] == pytest.approx(wins, abs=0.002)
+    assert heart.roc_auc_binned(spark, sf001).first()["auc"] == pytest.approx(wins, abs=0.005)
+
+
+def test_a_forest_does_not_depend_on_how_rows_arrive(spark, sf001):
+    train, test = census.clean_pair(spark, sf001)
+    votes = []
+    for partitions in (1, 7):
+        with census.prepared(train.repartition(partitions), test) as (_, coded, _):
+            votes.append(random_forest("label").fit(coded).toDebugString.split("\n", 1)[1])
+    assert votes[0] == votes[1]
+    assert dealt(train, 5).rdd.getNumPartitions() == 5
+
+
+def test_importances_sum_to_one_and_follow_splits(spark, sf001):
+    rows = census.tree_feature_importance(spark, sf001).collect()
+    assert len(rows) == 24
+    for model in ("decision_tree", "random_forest"):
+        own = [r for r in rows if r["model"] == model]
+        assert sum(r["importance"] for r in own) == pytest.approx(1)
+        assert all((r["splits"] > 0) == (r["importance"] > 0) for r in own)
+    assert sum(r["splits"] for r in rows if r["model"] == "decision_tree") <= 31
+
+
+def test_group_rates_agree_with_predictions(spark, sf001):
+    predicted = census.test_predictions(spark, sf001).toPandas()
+    for column in ("sex", "race"):
+        own = census.group_error_rates(spark, sf001).where(f"column_name = '{column}'").toPandas()
+        assert own["rows"].sum() == len(predicted)
+        right = (predicted["band"] == predicted["predicted_band"]).mean()
+        assert (own["accuracy"] * own["rows"]).sum() / len(predicted) == pytest.approx(right, abs=1e-3)
+
+
+def test_csv_and_parquet_give_the_same_metrics(spark, sf001):
+    folder = f"{tempfile.mkdtemp(prefix='sifter-test-')}/heart"
+    write_csv(read_table(spark, f"{sf001}/heart_cohort.parquet", HEART_COLUMNS).repartition(3), folder)
+    from_csv = heart.select_and_sweep(spark, folder, file_format="csv").collect()
+    for a, b in zip(from_csv, heart.risk_selection_sweep(spark, sf001).collect(), strict=True):
+        assert tuple(a) == pytest.approx(tuple(b), abs=1e-6)
+
+
+def test_token_weights_add_up_to_the_log_odds(spark, sf0001):
+    weights = {r["token"]: r["toxic"] for r in comments.token_weights(spark, sf0001).collect()}
+    train = comments.clean_train(comments.read_train(spark, f"{sf0001}/comment_train.parquet"))
+    models = comments.fit_text_models(train, ["toxic"])
+    for row in models.transform(train).select("tokens", "toxic_rawPrediction").limit(20).collect():
+        total = models.model("toxic").intercept + sum(weights[t] for t in row["tokens"])
+        assert total == pytest.approx(row["toxic_rawPrediction"][1], abs=1e-3)
+
+
+def test_jobs_release_what_they_keep_in_memory(spark, sf001, sf0001):
+    spark.catalog.clearCache()
+    comments.holdout_auc(spark, sf0001)
+    heart.risk_selection_sweep(spark, sf001)
+    census.income_linear(spark, sf001)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_reports_agree_with_plain_counts(spark, sf001, sf0001):
+    train = comments.clean_train(comments.read_train(spark, f"{sf0001}/comment_train.parquet"))
+    ordered = sorted(map(tuple, train.collect()), key=lambda r: [str(v).encode() for v in r])
+    assert [r["id"] for r in comments.train_preview(spark, sf0001).collect()] == [r[0] for r in ordered[:20]]
+    texts = comments.read_train(spark, f"{sf001}/comment_train.parquet").select("comment_text").union(
+        comments.read_test(spark, f"{sf001}/comment_test.parquet").select("comment_text")
+    )
+    tokens = {t for r in comments.with_tokens(texts.where("comment_text IS NOT NULL")).select("tokens").collect() for t in r[0]}
+    assert comments.vocabulary_size_approx(spark, sf001).first()[0] == pytest.approx(len(tokens), rel=0.04)

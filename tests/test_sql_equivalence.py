@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from row_comparison import assert_same_rows, duck
+
 from sifter.plans import census, census_sql, comments, comments_sql, heart, heart_sql
 from sifter.streaming import jobs as streams
 

@@ -6,10 +6,8 @@ import math
 
 import pytest
 from pyspark.ml.feature import HashingTF, IDF, Tokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
-from sifter.functions.text import hashed_term_counts, term_bucket, tokenize
+from sifter.functions.text import tokenize
 from sifter.operators.features import document_frequency, idf_table, term_count_rows
 from sifter.plans import comments
 
@@ -37,31 +35,30 @@ def test_tokenize_equals_mllib_tokenizer(spark, sf001):
 
 def test_bucket_values(spark):
     words = ["", "a", "abc", "abcd", "hello", "é"]
-    df = spark.createDataFrame([(w,) for w in words], "t string").select("t", term_bucket("t").alias("b"))
-    assert {r.t: r.b for r in df.collect()} == {
+    df = spark.createDataFrame([(w, [w]) for w in words], "t string, tokens array<string>")
+    assert {r.t: r.bucket for r in term_count_rows(df, ["t"], "tokens").collect()} == {
         "": 249180, "a": 107107, "abc": 204392, "abcd": 58828, "hello": 250593, "é": 33439,
     }
 
 
-@pytest.mark.parametrize("width", [4096, 262144])
-def test_hashed_counts_equal_hashing_tf(spark, sf001, width):
-    df = spark.read.parquet(f"{sf001}/comment_test.parquet").where("comment_text is not null")
+@pytest.mark.parametrize("width", [1000, 262144])
+def test_bucket_rows_equal_hashing_tf(spark, sf001, width):
+    df = spark.read.parquet(f"{sf001}/comment_test.parquet").where("comment_text is not null").dropDuplicates(["id"])
     df = df.withColumn("tokens", tokenize("comment_text"))
-    ref = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width).transform(df)
-    # Sparse vectors come back as (bucket, count) pairs through their dense form only for
-    # the small width; for the full width compare the non-zero sums per row.
-    ours = ref.withColumn("pairs", hashed_term_counts("tokens", width))
-    if width == 4096:
-        dense = ours.withColumn("dense", vector_to_array("tf")).select(
-            "pairs", F.expr("filter(transform(dense, (v, i) -> named_struct('bucket', i, 'count', v)), p -> p.count > 0)").alias("ref")
-        )
-        assert dense.where("pairs <> ref").count() == 0
-    else:
-        rows = ours.select("tf", "pairs").collect()
-        for r in rows:
-            assert [(int(i), float(v)) for i, v in zip(r.tf.indices, r.tf.values)] == [
-                (p["bucket"], p["count"]) for p in r.pairs
-            ]
+    found = term_count_rows(df, ["id"], "tokens", width)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    vectors = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width).transform(df).select("id", "tf").collect()
+    want = {(r.id, int(i), float(v)) for r in vectors for i, v in zip(r.tf.indices, r.tf.values, strict=True)}
+    assert {tuple(r) for r in found.collect()} == want
+
+
+def test_tfidf_rows_equal_mllib(spark, sf001):
+    train = comments.with_tokens(comments.valid_rows(comments.read_train(spark, f"{sf001}/comment_train.parquet")))
+    test = comments.with_tokens(comments.distinct_pairs(comments.read_test(spark, f"{sf001}/comment_test.parquet")))
+    tf = HashingTF(inputCol="tokens", outputCol="tf")
+    vectors = IDF(inputCol="tf", outputCol="w").fit(tf.transform(train)).transform(tf.transform(test)).collect()
+    want = sorted((r.id, int(i), round(float(v), 9)) for r in vectors for i, v in zip(r.w.indices, r.w.values, strict=True) if v)
+    assert sorted((r.id, r.bucket, round(r.weight, 9)) for r in comments.tfidf_test(spark, sf001).collect()) == want
 
 
 def test_idf_table_equals_mllib_idf(spark, sf001):

@@ -52,7 +52,7 @@ def test_packed_pieces_hold_all_ids_without_gaps(spark):
     wanted = sorted(
         (-1 if i is None else i, n // 256, ids[n : n + 256]) for i, ids in expected_ids(documents, 0) for n in range(0, len(ids), 256)
     )
-    got = sorted((int(i), int(p), x.tolist()) for i, p, x in zip(rows["doc_id"].fillna(-1), rows["piece"], rows["ids"], strict=True))
+    got = sorted((int(i), int(p), list(x)) for i, p, x in zip(rows["doc_id"].fillna(-1), rows["piece"], rows["ids"], strict=True))
     assert got == wanted
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         ends = own["length"].cumsum()

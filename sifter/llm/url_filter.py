@@ -7,24 +7,29 @@ often it was seen.  A URL is blocked if its log-likelihood ratio per character,
 rejected over accepted, is above a limit calibrated on examples that the models
 have not seen.
 
-Counts are kept in tables of a fixed number of cells, addressed by a hash of
-the characters, so a model has the same size whatever it has read.
+Counts are exact and kept in a table with a row for each run of characters, which
+grows with the variety of the URLs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sifter.llm import tables
 
+#: Characters in the longest run: one and the four before it.
 ORDERS = 5
-CELLS = 2**19
+#: Classes of examples, by their value of ``rejected``.
+CLASSES = ("accepted", "rejected")
+#: At most two to this power URLs are scored together.
+BLOCK_BITS = 10
 #: Weight of the shorter context, in characters seen.
 BACKING = 4.0
 #: Width of the score bins in which the limit is looked for.
@@ -67,121 +72,115 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return fits
 
 
-def cells_of(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each order, the cell of every character with its context; and the length of each URL.
+def character_runs(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the ``ORDERS - 1`` bytes before it, as one number; and the length of each URL.
 
-    Row ``n`` addresses the last ``n + 1`` bytes.  A zero byte stands before
-    each URL, so no context reaches into the URL before it.
+    The number's last ``n`` bytes are the last ``n`` bytes read.  Zero bytes stand
+    before each URL, so no context reaches into the URL before it.
     """
-    coded = [b"\0" * ORDERS + url.encode("utf-8", "replace") for url in urls]
+    coded = [url.encode("utf-8", "replace") for url in urls]
     lengths = np.array([len(c) for c in coded], np.int64)
-    data = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint64)
-    state, cells = np.zeros(len(data), np.uint64), np.zeros((ORDERS, len(data)), np.int64)
-    for order in range(ORDERS):
-        shifted = np.zeros_like(data)
-        shifted[order:] = data[: len(data) - order]
-        state = (state ^ (shifted + np.uint64(order * 257 + 1))) * np.uint64(0x9E3779B97F4A7C15)
-        state ^= state >> np.uint64(29)
-        cells[order] = (state >> np.uint64(20)) % np.uint64(CELLS)
-    return cells, lengths
+    before = ORDERS - 1
+    data = np.frombuffer(b"".join(b"\0" * before + c for c in coded), np.uint8).astype(np.int64)
+    runs = np.zeros_like(data)
+    for back in range(ORDERS):
+        runs[back:] |= data[: len(data) - back] << (8 * back)
+    starts = np.cumsum(lengths + before) - lengths - before
+    return runs[np.arange(len(data)) - np.repeat(starts, lengths + before) >= before], lengths
+
 
+def count_runs(rows: DataFrame) -> DataFrame:
+    """How often each block of ``rows`` (block, url, rejected, calibrates) has each run, by class.
 
-def count_characters(examples: DataFrame) -> np.ndarray:
-    """Counts by class and cell over all examples (``url``, ``rejected``)."""
+    A run that only calibrating URLs have is listed with counts of 0.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, CELLS), np.int64)
-        for rows in batches:
-            for rejected, urls in rows.groupby("rejected")["url"]:
-                cells, lengths = cells_of(urls.to_list())
-                total[int(rejected)] += np.bincount(cells[:, inside(lengths)].ravel(), minlength=CELLS)
-        rejected, cell = np.nonzero(total)
-        yield pd.DataFrame({"rejected": rejected, "cell": cell, "n": total[rejected, cell]})
-
-    # At most two rows per cell reach the driver.
-    summed = (
-        examples.select("url", "rejected")
-        .mapInPandas(count, "rejected long, cell long, n long")
-        .groupBy("rejected", "cell")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
+        for batch in batches:
+            for block, urls in batch.groupby("block"):
+                runs, lengths = character_runs(urls["url"].to_list())
+                found, places = np.unique(runs, return_inverse=True)
+                label = np.repeat(urls["rejected"].where(~urls["calibrates"], len(CLASSES)).to_numpy(), lengths)
+                counts = {
+                    name: np.bincount(places[label == rejected], minlength=len(found))
+                    for rejected, name in enumerate(CLASSES)
+                }
+                yield pd.DataFrame({"block": block, "run": found} | counts)
+
+    return rows.select("block", "url", "rejected", "calibrates").mapInPandas(
+        count, "block long, run long, accepted long, rejected long"
     )
-    counts = np.zeros((2, CELLS), np.float32)
-    counts[summed["rejected"], summed["cell"]] = summed["n"]
-    return counts
 
 
-def inside(lengths: np.ndarray) -> np.ndarray:
-    """True for characters, false for the zero bytes before each URL."""
-    starts = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) - np.repeat(starts, lengths) >= ORDERS
+def log_ratios(runs: DataFrame) -> DataFrame:
+    """The log-likelihood ratio of each run's last character, rejected over accepted, as ``step``.
 
-
-@dataclass(frozen=True)
-class UrlModel:
-    """Character counts of accepted (0) and rejected (1) URLs."""
-
-    counts: np.ndarray
-
-    def ratio(self, urls: list[str]) -> np.ndarray:
-        """Log-likelihood ratio per character, rejected over accepted; 0 for empty URLs."""
-        if not urls:
-            return np.zeros(0)
-        cells, lengths = cells_of(urls)
-        logs = []
-        for counts in self.counts:
-            seen = counts[cells]
+    A context has at most 256 next characters, and a run at most 256 that are
+    longer by one, so no key of these windows and joins has more rows than that.
+    """
+    shorter = None
+    for order in range(ORDERS):
+        last = F.col("run").bitwiseAND(F.lit(256 ** (order + 1) - 1))
+        seen = runs.groupBy(last.alias("run")).agg(*(F.sum(name).alias(name) for name in CLASSES))
+        context = Window.partitionBy(F.shiftright("run", 8))
+        seen = seen.select("run", *CLASSES, *(F.sum(name).over(context).alias(f"{name}_context") for name in CLASSES))
+        if shorter is None:
             # Uniform over bytes, then corrected by ever longer contexts.
-            chance = np.full(cells.shape[1], 1 / 256)
-            for order in range(ORDERS):
-                context = np.full(cells.shape[1], self.total(counts)) if order == 0 else np.roll(seen[order - 1], 1)
-                # Cells are shared, so a context may seem rarer than what follows it.
-                context = np.maximum(context, seen[order])
-                chance = (seen[order] + BACKING * chance) / (context + BACKING)
-            logs.append(np.log(chance))
-        step = np.where(inside(lengths), logs[1] - logs[0], 0.0)
-        starts = np.cumsum(lengths) - lengths
-        return np.add.reduceat(step, starts) / np.maximum(lengths - ORDERS, 1)
-
-    @staticmethod
-    def total(counts: np.ndarray) -> float:
-        """Characters read: each was counted once per order."""
-        return float(counts.sum(dtype=np.float64)) / ORDERS
-
-
-def with_ratio(rows: DataFrame, model: UrlModel) -> DataFrame:
-    """Add ``ratio`` for the column ``url``."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+            seen = seen.select("*", *(F.lit(1 / 256).alias(f"{name}_shorter") for name in CLASSES))
+        else:
+            ending = F.col("run").bitwiseAND(F.lit(256**order - 1))
+            seen = seen.withColumn("ending", ending).join(shorter, "ending")
+        chances = {
+            name: (F.col(name) + BACKING * F.col(f"{name}_shorter")) / (F.col(f"{name}_context") + BACKING)
+            for name in CLASSES
+        }
+        shorter = seen.select(F.col("run").alias("ending"), *(c.alias(f"{name}_shorter") for name, c in chances.items()))
+    step = F.log("rejected_shorter") - F.log("accepted_shorter")
+    return shorter.select(F.col("ending").alias("run"), step.alias("step"))
+
+
+def with_ratio(rows: DataFrame) -> DataFrame:
+    """Add ``ratio``, the mean log-likelihood ratio of a URL's characters; 0 for empty URLs.
+
+    ``rows`` has block, url, rejected and calibrates; the models learn from rows that
+    don't calibrate.  A run is looked up once for each block that has it, however
+    many of the block's URLs do.
+    """
+    runs = tables.stored(count_runs(rows), "url_filter")
+    steps = runs.select("block", "run").join(log_ratios(runs), "run")
 
-    def ratio(urls: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.ratio(urls.to_list()))
+    def score(urls: pa.Table, known: pa.Table) -> pa.Table:
+        found, lengths = character_runs(urls["url"].to_pylist())
+        run, step = known["run"].to_numpy(), known["step"].to_numpy()
+        order = np.argsort(run)
+        places = np.searchsorted(run, found, sorter=order)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        sums = np.bincount(owner, step[order[places]], len(lengths))
+        return urls.append_column("ratio", pa.array(sums / np.maximum(lengths, 1), pa.float64()))
 
-    return rows.withColumn("ratio", F.pandas_udf(ratio, "double")("url"))
+    schema = StructType([*rows.schema, StructField("ratio", DoubleType())])
+    return rows.groupBy("block").cogroup(steps.groupBy("block")).applyInArrow(score, schema)
 
 
-def fit(examples: DataFrame) -> tuple[UrlModel, float]:
-    """Models and limit from all examples (``url`` without nulls, ``rejected`` 0 or 1).
+def best_limit(scored: DataFrame) -> float:
+    """The ratio above which to block, from calibrating URLs (``ratio``, ``rejected``).
 
-    A fifth of the URLs, chosen by hash, calibrates: the limit is the one with
-    the highest mean share of right verdicts over both classes, and 0 if the
-    calibrating URLs lack a class.
+    It has the highest mean share of right verdicts over both classes, and is 0 if
+    the URLs lack a class.
     """
-    calibrates = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    model = UrlModel(count_characters(examples.where(~calibrates)))
     bins = (
-        with_ratio(examples.where(calibrates), model)
         # The ratio is bounded by the smoothing, and so is the number of bins.
-        .groupBy(F.floor(F.col("ratio") / BIN).alias("bin"))
+        scored.groupBy(F.floor(F.col("ratio") / BIN).alias("bin"))
         .agg(F.count_if(F.col("rejected") == 0).alias("accepted"), F.count_if(F.col("rejected") == 1).alias("rejected"))
         .toPandas()
         .sort_values("bin")
     )
     accepted, rejected = bins["accepted"].to_numpy(), bins["rejected"].to_numpy()
     if not accepted.sum() or not rejected.sum():
-        return model, 0.0
+        return 0.0
     right = np.cumsum(accepted) / accepted.sum() + 1 - np.cumsum(rejected) / rejected.sum()
     best = np.flatnonzero(right >= right.max() - 1e-12)
-    return model, float((bins["bin"].to_numpy()[best[len(best) // 2]] + 1) * BIN)
+    return float((bins["bin"].to_numpy()[best[len(best) // 2]] + 1) * BIN)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -198,15 +197,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     rows = rows.withColumn("fits", longest_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id", "host", "path", F.concat("host", "path").alias("url"), "fits.rule", "fits.ruled"
     )
-    rows = tables.stored(rows, "url_filter")
     spam = F.col("host").rlike("|".join(SPAM_WORDS))
     blocked = F.coalesce(F.col("ruled") == "block", F.lit(False))
-    examples = rows.select("url", (spam | blocked).cast("int").alias("rejected"))
-    model, limit = fit(examples)
-    judged = F.when((F.col("ratio") > limit) & (F.col("url") != ""), "block").otherwise("allow")
-    return with_ratio(rows, model).select(
-        "page_id", "host", "path", "rule", F.coalesce("ruled", judged).alias("verdict"), "ratio"
+    rows = rows.select(
+        "*",
+        (spam | blocked).cast("int").alias("rejected"),
+        # A fifth of the URLs, chosen by hash, calibrates.
+        (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("calibrates"),
+        # Ids count up within a partition, so a block is a stretch of one.
+        F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"),
     )
+    scored = tables.stored(with_ratio(tables.stored(rows, "url_filter")), "url_filter")
+    limit = best_limit(scored.where("calibrates"))
+    judged = F.when((F.col("ratio") > limit) & (F.col("url") != ""), "block").otherwise("allow")
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", judged).alias("verdict"), "ratio")
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -127,11 +127,11 @@ def learn_beginnings(examples: DataFrame, most: int = MOST_LEARNED) -> frozenset
             for text, label in zip(rows["text"], rows["label"], strict=True):
                 words = {word for word in WORDS.findall(text.lower()) if len(word) >= BEGINNINGS[0]}
                 held[label].update({word[:n] for word in words for n in BEGINNINGS if n <= len(word)})
+        # Rare ones too: other tasks may have more of them.
+        used = list(held[0] | held[1])
         yield pd.DataFrame(
-            {"beginning": list(held[1]), "toxic": list(held[1].values()), "other": [held[0][b] for b in held[1]]}
+            {"beginning": used, "toxic": [held[1][b] for b in used], "other": [held[0][b] for b in used]}
         ).astype({"beginning": str, "toxic": "int64", "other": "int64"})
-        only_other = [(b, 0, n) for b, n in held[0].items() if b not in held[1] and n > 1]
-        yield pd.DataFrame(only_other, columns=["beginning", "toxic", "other"])
 
     sizes = examples.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     if not 0 < sizes["toxic"] < sizes["all"]:

@@ -30,6 +30,16 @@ def test_scores_fit_labels_that_were_not_learned(spark, sf001, job, label, least
     assert (held_out["predicted"] == held_out[label]).mean() >= least
 
 
+def test_learned_words_do_not_depend_on_how_examples_are_spread(spark):
+    # Made-up texts: "window" is as common in other examples as in toxic ones, "grumble" is not.
+    rows = [("window grumble", 1)] * 20 + [("window", 0)] * 20 + [("nothing", 0)] * 60
+    together = spark.createDataFrame(rows, "text string, label int").coalesce(1)
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "text string, label int")
+    learned = toxicity.learn_beginnings(together)
+    assert "grumble" in learned and "window" not in learned
+    assert toxicity.learn_beginnings(apart) == learned
+
+
 def test_classifiers_without_examples_score_every_text(spark):
     documents = odd_documents(spark)
     labels = spark.createDataFrame([(None, 1, None), (5, 1, 1), (5000, 0, 0)], "doc_id long, quality int, toxic int")

@@ -99,19 +99,24 @@ def snapshot_filters(buckets: DataFrame, parts: int) -> DataFrame:
     return keyed.groupBy("part").applyInPandas(build, FILTER_SCHEMA)
 
 
-def screen(groups: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
-    """Add ``known``: false for texts that the snapshot surely lacks."""
+def screen(groups: DataFrame, filters: DataFrame, parts: int, shares: int) -> DataFrame:
+    """Add ``known``: false for texts that the snapshot surely lacks.
+
+    The texts of a part are asked in ``shares``, each with a copy of the part's filter.
+    """
 
     def ask(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         keys = rows["fingerprint"].to_numpy(np.int64).view(np.uint64)
         known = np.zeros(len(rows), bool)
         for f in own.itertuples():
             known |= may_hold(keys, f.seed, f.segment, f.segments, f.cells)
-        return rows.drop(columns="part").assign(known=known)
+        return rows.drop(columns=["part", "share"]).assign(known=known)
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in groups.schema) + ", known boolean"
-    keyed = groups.withColumn("part", filter_part(parts))
-    return keyed.groupBy("part").cogroup(filters.groupBy("part")).applyInPandas(ask, schema)
+    share = F.pmod(F.xxhash64("fingerprint"), F.lit(shares)).cast("int")
+    keyed = groups.withColumns({"part": filter_part(parts), "share": share})
+    copied = filters.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return keyed.groupBy("part", "share").cogroup(copied.groupBy("part", "share")).applyInPandas(ask, schema)
 
 
 def digests(documents: DataFrame, incoming: Column) -> DataFrame:
@@ -142,8 +147,11 @@ def copy_groups(rows: DataFrame, texts_per_filter: int = TEXTS_PER_FILTER) -> Da
     text = ["sha256", "n_bytes"]
     buckets = grouped(rows.where(~F.col("incoming")))
     batch = grouped(rows.where("incoming"))
-    parts = max(1, -(-rows.where(~F.col("incoming")).count() // texts_per_filter))
-    screened = tables.stored(screen(batch, snapshot_filters(buckets, parts), parts), "exact_copies")
+    sizes = rows.agg(F.count_if(~F.col("incoming")).alias("held"), F.count_if("incoming").alias("incoming")).first()
+    parts = max(1, -(-sizes["held"] // texts_per_filter))
+    # A batch may be far larger than the snapshot.
+    shares = max(1, -(-sizes["incoming"] // (parts * texts_per_filter)))
+    screened = tables.stored(screen(batch, snapshot_filters(buckets, parts), parts, shares), "exact_copies")
     seen = screened.where("known").select(
         *text, F.col("documents").alias("more"), F.col("last_id").alias("later_id")
     )

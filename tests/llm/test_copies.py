@@ -99,3 +99,17 @@ def test_empty_tables_have_no_copies(spark):
     empty = no_documents(spark)
     assert exact_copies.without_copies(empty).count() == 0
     assert near_copies.without_near_copies(empty).count() == 0
+
+
+def test_first_load_is_not_screened_in_one_task(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(exact_copies.tables, "stored", lambda df, job: kept.append(df) or df)
+    documents = spark.range(2000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exact_copies.find_copies(documents, F.lit(True), texts_per_filter=100)
+        sizes = [row["count"] for row in kept[-1].groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 2000
+    assert max(sizes) < 1000

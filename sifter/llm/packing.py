@@ -30,7 +30,7 @@ PIECES_PER_SLICE = 8192
 #: Pieces that a task hands on at a time.
 PIECES_AT_ONCE = 2000
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
 def patterns_of(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -162,14 +162,12 @@ def plan_packing(counts: np.ndarray, capacity: int = CAPACITY) -> Plan:
     return Plan(np.cumsum(times) - times, sequence, offset, sequences)
 
 
-def tokenised_pieces(
-    documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False
-) -> DataFrame:
+def tokenised_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids, with the end id after them, into pieces of at most ``capacity``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = text_encoder(tokenizer), np.array([END_ID], ID).tobytes()
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         for rows in batches:
             found = []
             for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"].to_list()), strict=True):
@@ -180,11 +178,11 @@ def tokenised_pieces(
                 for piece, start in enumerate(range(0, len(ids), capacity * ID.itemsize)):
                     own = ids[start : start + capacity * ID.itemsize]
                     row = (doc_id, piece, start // ID.itemsize, len(own) // ID.itemsize, zlib.crc32(own))
-                    found.append((*row, np.frombuffer(own, ID).astype(np.int32)) if with_ids else row)
+                    found.append((*row, np.frombuffer(own, ID).astype(np.int32)))
             yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tables.whole_text().alias("text"))
-    return texts.mapInPandas(cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
+    return texts.mapInPandas(cut, PIECE_SCHEMA)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_slice: int = PIECES_PER_SLICE) -> DataFrame:
@@ -219,17 +217,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_slice: int = PI
     return numbered.withColumn("place", placed).select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents (doc_id, text; null text is empty) into as few sequences as possible.
 
     Returns one row per piece: doc_id, piece, start (ids of its document before
-    it), length, ids_crc32, the ids themselves if asked for, sequence_id and
-    offset.  Only documents longer than a sequence are cut.
+    it), length, ids_crc32, the ids themselves, sequence_id and offset.
+    Only documents longer than a sequence are cut.
     """
-    return pack(tables.stored(tokenised_pieces(documents, tokenizer, capacity, with_ids), "packing"), capacity)
+    return pack(tables.stored(tokenised_pieces(documents, tokenizer, capacity), "packing"), capacity)
 
 
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document's tokens lie in packed training sequences of 2048."""
-    documents = tables.read(spark, sf_dir, "documents")
-    return pack_documents(documents, tokenizer_file("word_bpe_49k.json"), with_ids=False)
+    """Where each document's tokens lie in packed training sequences of 2048, with a digest of what lies there."""
+    packed = pack_documents(tables.read(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+    def digest(pieces: pd.Series) -> pd.Series:
+        return pieces.map(lambda ids: zlib.crc32(ids.astype(ID).tobytes())).astype("int64")
+
+    digest.__annotations__ = {"pieces": pd.Series, "return": pd.Series}
+    return packed.withColumn("ids_crc32", F.pandas_udf(digest, "long")("ids")).drop("ids")

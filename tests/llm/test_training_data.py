@@ -71,6 +71,18 @@ def test_packed_pieces_hold_all_ids_without_gaps(spark):
     assert packing.pack_documents(no_documents(spark), PATH).count() == 0
 
 
+def test_packing_digests_tell_what_lies_in_the_sequences(spark, sf0001, monkeypatch):
+    pack = packing.pack
+    whole = packing.document_packing(spark, sf0001).select("doc_id", "piece", "ids_crc32").toPandas()
+    pieces = packing.pack_documents(tables.read(spark, sf0001, "documents"), PATH).toPandas()
+    wanted = {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pieces.itertuples()}
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in whole.itertuples()} == wanted
+    # Made-up damage: every packed piece holds the id 7 only.
+    monkeypatch.setattr(packing, "pack", lambda *a: pack(*a).withColumn("ids", F.array(F.lit(7))))
+    damaged = packing.document_packing(spark, sf0001).select("ids_crc32").distinct().collect()
+    assert [r["ids_crc32"] for r in damaged] == [zlib.crc32(np.array([7], "<u4").tobytes())]
+
+
 def test_patterns_come_near_the_fewest_sequences():
     draw = np.random.default_rng(4)
     lengths = np.clip(draw.lognormal(5.5, 1.2, 40_000).astype(int), 1, 1024)

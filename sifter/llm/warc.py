@@ -65,21 +65,23 @@ def member(headers: dict[str, str], block: bytes) -> bytes:
     return zipper.compress(head.encode() + block + b"\r\n\r\n") + zipper.flush()
 
 
-def page_member(record_id: str, url: str | None, payload: bytes, revisits: str | None, date: str) -> bytes:
-    """A page's response, or its revisit of the record with the id ``revisits``."""
+def page_member(
+    record_id: str, url: str | None, date: str, payload_digest: str, size: int, payload: bytes = b"", revisits: str | None = None
+) -> bytes:
+    """A page's response, or its revisit of the record with the id ``revisits``, without the payload."""
     headers = {
         "WARC-Type": "revisit" if revisits else "response",
         "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "Content-Type": "application/http;msgtype=response",
-        "WARC-Payload-Digest": f"sha1:{digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{payload_digest}",
     }
     if url is not None:
         headers["WARC-Target-URI"] = NOT_IN_HEADERS.sub(lambda c: f"%{ord(c[0]):02X}", url)
     if revisits:
         headers |= {"WARC-Refers-To": revisits, "WARC-Profile": REVISIT_PROFILE}
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    return member(headers, http.encode() + (b"" if revisits else payload))
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
+    return member(headers, http.encode() + payload)
 
 
 def page_record(page_id: Column) -> Column:
@@ -92,26 +94,38 @@ def page_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
 
-def page_records(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Each page's record_id, url and html, and ``revisits``: the record with its payload, null if it is its own.
+def page_responses(pages: DataFrame, least_bytes: int, date: str) -> DataFrame:
+    """Each page's response, and ``revisits``: the record with its payload, null if that is its own.
 
     Pages share a payload if its SHA-256 is the same.  However many do, they are
     spread over tasks by page_id; one row for each payload and spread is gathered.
+    Payloads are compressed before they move.
     """
     spreads = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(
-        F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("content"),
-        F.pmod(F.xxhash64("page_id"), F.lit(spreads)).alias("spread"),
+        F.col("page_id").cast("long").alias("page_id"), page_record(F.col("page_id")).alias("record_id"), "url",
+        html.alias("html"), F.sha2(html, 256).alias("content"), F.pmod(F.xxhash64("page_id"), F.lit(spreads)).alias("spread"),
     )
     spread_first = rows.groupBy("content", "spread").agg(F.min("page_id").alias("least"))
     first = spread_first.groupBy("content").agg(F.min("least").alias("first_id"))
     known = spread_first.join(first, "content").select("content", "spread", "first_id")
+
+    def respond(record_ids: pd.Series, urls: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for record_id, url, text in zip(record_ids, urls, texts, strict=True):
+            payload = text.encode()
+            own = digest(payload)
+            found.append((own, len(payload), page_member(record_id, url, date, own, len(payload), payload)))
+        return pd.DataFrame(found, columns=["payload_digest", "size", "member"])
+
+    responses = F.pandas_udf(respond, "payload_digest string, size long, member binary")
+    answered = rows.withColumn("response", responses("record_id", "url", "html")).drop("html")
     # Rows that repeat an id and a payload: one of them is stored.
     repeat = F.row_number().over(Window.partitionBy("content", "spread", "page_id").orderBy("url"))
-    stored = (F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("repeat") == 1)) | (F.octet_length("html") < least_bytes)
-    return rows.withColumn("repeat", repeat).join(known, ["content", "spread"]).select(
-        page_record(F.col("page_id")).alias("record_id"), "url", "html", F.when(~stored, page_record(F.col("first_id"))).alias("revisits")
+    own = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("repeat") == 1) | (F.col("response.size") < least_bytes)
+    return answered.withColumn("repeat", repeat).join(known, ["content", "spread"]).select(
+        "record_id", "url", "response.*", F.when(~own, page_record(F.col("first_id"))).alias("revisits")
     )
 
 
@@ -129,7 +143,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
         held, size = [], 0
         for rows in batches:
             for row in rows.itertuples():
-                held.append(page_member(row.record_id, row.url, row.html.encode(), row.revisits, date))
+                held.append(
+                    page_member(row.record_id, row.url, date, row.payload_digest, row.size, revisits=row.revisits)
+                    if row.revisits else row.member
+                )
                 size += len(held[-1])
                 if size >= archive_bytes:
                     yield pd.DataFrame({"archive": [b"".join(held)]})
@@ -138,7 +155,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
             yield pd.DataFrame({"archive": [b"".join(held)]})
 
     # One archive is one file.  The writer ends it with a separator; readers skip zero bytes after a member.
-    archive = page_records(pages, least_bytes).mapInPandas(archives, "archive binary")
+    archive = page_responses(pages, least_bytes, date).mapInPandas(archives, "archive binary")
     archive.select(F.col("archive").cast("string")).write.options(lineSep="\0", maxRecordsPerFile=1).text(path)
 
 

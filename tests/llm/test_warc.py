@@ -71,7 +71,11 @@ def test_archives_are_plain_gzip_and_an_empty_table_makes_none(spark):
 
 
 def members(n: int) -> list[bytes]:
-    return [warc.page_member(f"<urn:page:{i}>", "http://a.example", f"page {i} ".encode() * 50, None, "2020-01-01T00:00:00Z") for i in range(n)]
+    payloads = [f"page {i} ".encode() * 50 for i in range(n)]
+    return [
+        warc.page_member(f"<urn:page:{i}>", "http://a.example", "2020-01-01T00:00:00Z", warc.digest(own), len(own), own)
+        for i, own in enumerate(payloads)
+    ]
 
 
 def read(data: bytes) -> tuple[list[int], list[tuple[int, int]]]:

@@ -124,7 +124,8 @@ def page_responses(pages: DataFrame, least_bytes: int, date: str) -> DataFrame:
     # Rows that repeat an id and a payload: one of them is stored.
     repeat = F.row_number().over(Window.partitionBy("content", "spread", "page_id").orderBy("url"))
     own = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("repeat") == 1) | (F.col("response.size") < least_bytes)
-    return answered.withColumn("repeat", repeat).join(known, ["content", "spread"]).select(
+    # Dealt once, for the numbers of repeated rows and for the join.
+    return answered.repartition("content", "spread").withColumn("repeat", repeat).join(known, ["content", "spread"]).select(
         "record_id", "url", "response.*", F.when(~own, page_record(F.col("first_id"))).alias("revisits")
     )
 

@@ -6,15 +6,20 @@
    in a family of copies, that is the one closest to all.  Every text is
    compared with the hubs of its buckets, so a bucket of n texts costs n
    comparisons however many copies it holds.
-3. Verified links join texts into classes.  Texts that ended up in another
-   class than their bucket's hub are then compared with all texts of the bucket
-   that are not in their own class, so no link between classes is missed.
+3. Verified links join texts into classes.  What is left to find are links
+   between classes that share a bucket.  All shingles get one order, rare ones
+   first.  Two texts that overlap by 0.8 share a shingle among the first fifth of
+   each, and from where they first meet enough must be left of both.  A shingle
+   that only one class has can't be shared with another.  So texts with much of
+   their own are compared with none, however many others they resemble.
 
 Only small rows are shuffled for 1 and 2; shingles are compared exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +36,8 @@ BANDS = PLACES // PLACES_PER_BAND
 #: of 0.8, with a standard deviation of 3, and 50 for unrelated texts.
 MOST_DIFFERING_BITS = 24
 CHARACTERS_AT_ONCE = 500_000
+#: More than rounding can change in a number of shingles.
+ROUNDING = 1e-6
 
 SIGNED = "bands array<long>, sketch_1 long, sketch_2 long"
 
@@ -108,45 +115,82 @@ def alike(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(common >= F.lit(similarity) * either).select("a", "b")
 
 
-def text_classes(texts: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+def first_shingles(held: DataFrame, similarity: float) -> DataFrame:
+    """The shingles by which texts of different classes can find each other.
+
+    ``held`` has node, component and shingles.  Returns node, shingle, size (of
+    the text) and rest: how many of its shingles come after this one.
+    """
+    spreads = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = held.select(
+        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"),
+        F.pmod("node", F.lit(spreads)).alias("spread"),
+    )
+    # A shingle that very many texts have is counted, and handed back, in one row per spread.
+    spread_use = each.groupBy("shingle", "spread").agg(
+        F.count("*").alias("texts"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    use = spread_use.groupBy("shingle").agg(
+        F.sum("texts").alias("texts"), F.min("least").alias("least"), F.max("most").alias("most")
+    )
+    shared = spread_use.select("shingle", "spread").join(use.where("least < most").select("shingle", "texts"), "shingle")
+    ordered = each.join(shared, ["shingle", "spread"]).groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared")  # of one text
+    )
+    # The text's own shingles come first in the order.
+    own = F.col("size") - F.size("shared")
+    usable = F.col("size") - F.ceil(F.col("size") * similarity - ROUNDING) + 1 - own
+    return (
+        ordered.withColumns({"own": own, "usable": usable.cast("int")})
+        .where("usable > 0")
+        .select("node", "size", "own", F.posexplode(F.slice("shared", F.lit(1), F.col("usable"))).alias("place", "found"))
+        .select("node", "size", "found.shingle", (F.col("size") - F.col("own") - F.col("place") - 1).alias("rest"))
+    )
+
+
+def pairs_between_classes(held: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts of different classes whose shingles may overlap enough; none that do is left out."""
+    firsts = first_shingles(held, similarity).join(held.select("node", "component", "sketch_1", "sketch_2"), "node")
+    least_common = (F.col("m.size") + F.col("h.size")) * (similarity / (1 + similarity)) - ROUNDING
+    may_overlap = (
+        (F.col("m.shingle") == F.col("h.shingle")) & (F.col("m.node") < F.col("h.node"))
+        & (F.col("m.component") != F.col("h.component"))
+        & (F.least("m.size", "h.size") >= F.greatest("m.size", "h.size") * similarity - ROUNDING)
+        & (F.least("m.rest", "h.rest") + 1 >= least_common)
+        & (differing_bits("m", "h") <= MOST_DIFFERING_BITS)
+    )
+    return firsts.alias("m").join(firsts.alias("h"), may_overlap).select(
+        F.col("m.node").alias("a"), F.col("h.node").alias("b")
+    ).distinct()
+
+
+def text_classes(texts: DataFrame, signed: DataFrame, similarity: float, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Classes of distinct texts (node, component); texts without near copies are left out."""
-    members = tables.stored(bucket_members(signed), "near_copies")
-    hubs = tables.stored(bucket_hubs(members), "near_copies")
+    members = keep(bucket_members(signed))
+    hubs = keep(bucket_hubs(members))
     close = differing_bits("m", "h") <= MOST_DIFFERING_BITS
     to_hub = (F.col("m.bucket") == F.col("h.bucket")) & (F.col("m.node") != F.col("h.node")) & close
-    pairs = tables.stored(
-        members.alias("m").join(hubs.alias("h"), to_hub).select(F.col("m.node").alias("a"), F.col("h.node").alias("b")).distinct(),
-        "near_copies",
-    )
+    pairs = members.alias("m").join(hubs.alias("h"), to_hub).select(F.col("m.node").alias("a"), F.col("h.node").alias("b"))
     shingled = F.pandas_udf(numbered_shingles, "array<long>")
-    contents = tables.stored(
+    contents = keep(
         texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).select(
             "node", shingled("text").alias("shingles")
-        ),
-        "near_copies",
+        )
     )
-    links = tables.stored(alike(pairs, contents, similarity), "near_copies")
-    classes = tables.stored(connected_components(links), "near_copies")
+    links = keep(alike(pairs.distinct(), contents, similarity))
+    classes = keep(connected_components(links, keep))
 
-    placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    hub_class = hubs.select("bucket", "node").join(classes, "node", "left").select(
-        "bucket", F.coalesce("component", "node").alias("hub_component")
-    )
-    placed = tables.stored(placed.join(hub_class, "bucket"), "near_copies")
-    apart = placed.where("component <> hub_component")
-    others = (
-        (F.col("m.bucket") == F.col("h.bucket")) & (F.col("m.component") != F.col("h.component"))
-        & (F.col("h.node") != F.col("m.node")) & close
-    )
-    more = (
-        apart.alias("m").join(placed.alias("h"), others)
-        .select(F.least("m.node", "h.node").alias("a"), F.greatest("m.node", "h.node").alias("b"))
-        .distinct()
+    placed = keep(
+        members.join(classes, "node", "left").select(
+            "node", "bucket", "sketch_1", "sketch_2", F.coalesce("component", "node").alias("component")
+        )
     )
-    known = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    found = alike(more.join(known, ["a", "b"], "left_anti"), contents, similarity)
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_still = placed.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
+    held = keep(contents.join(open_still, "node"))
+    found = alike(keep(pairs_between_classes(held, similarity)), contents, similarity)
     return connected_components(
-        found.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        found.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))), keep
     )
 
 
@@ -159,18 +203,17 @@ def find_near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     belongs to the class.  Null counts as the empty text.  A text of less than
     five words is one shingle; texts without words are copies only if equal.
     """
-    texts = documents.select("doc_id", tables.whole_text().alias("text")).withColumn("node", F.xxhash64("text"))
-    rows = tables.stored(
-        texts.withColumn("signed", F.pandas_udf(sign, SIGNED)("text")).select("doc_id", "node", "signed.*"), "near_copies"
-    )
-    distinct = rows.dropDuplicates(["node"]).drop("doc_id")
-    classes = text_classes(texts.select("node", "text"), distinct, similarity)
-    placed = tables.stored(
-        rows.select("doc_id", "node").join(classes, "node", "left").select(
-            "doc_id", "node", F.coalesce("component", "node").alias("component")
-        ),
-        "near_copies",
-    )
+    with tables.scratch(documents.sparkSession, "near_copies") as keep:
+        texts = documents.select("doc_id", tables.whole_text().alias("text")).withColumn("node", F.xxhash64("text"))
+        rows = keep(texts.withColumn("signed", F.pandas_udf(sign, SIGNED)("text")).select("doc_id", "node", "signed.*"))
+        distinct = rows.dropDuplicates(["node"]).drop("doc_id")
+        classes = text_classes(texts.select("node", "text"), distinct, similarity, keep)
+        placed = tables.stored(
+            rows.select("doc_id", "node").join(classes, "node", "left").select(
+                "doc_id", "node", F.coalesce("component", "node").alias("component")
+            ),
+            "near_copies",
+        )
     # Rows that repeat an id and a text are told apart by their number.
     sizes = placed.groupBy("component").agg(
         F.min(F.struct("doc_id", "node")).alias("first"), F.count("*").alias("class_size")

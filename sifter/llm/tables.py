@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +23,29 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a re-read, not a recomputation, and
     later steps read only the columns that they need.
     """
-    path = f"{run_folder(df.sparkSession, job)}/table"
+    return written(df, f"{run_folder(df.sparkSession, job)}/table")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as read back from the new folder ``path``."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` whose tables are removed at the end of the ``with`` block.
+
+    What the block returns must not read them any more.
+    """
+    folder, numbers = run_folder(spark, job), count()
+    try:
+        yield lambda df: written(df, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def whole_text(text: str = "text") -> Column:
     """The text column with null as the empty text."""
     return F.coalesce(F.col(text), F.lit(""))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
 from collections import Counter
 
 import numpy as np
 from corpora import no_documents, odd_documents
 from pyspark.sql import functions as F
 
-from sifter.llm import exact_copies, near_copies
+from sifter.llm import exact_copies, near_copies, tables
 from sifter.llm.bag_minhash import signatures
 from sifter.llm.components import connected_components
 
@@ -68,19 +69,56 @@ def test_signatures_estimate_the_multiset_overlap():
 
 def test_components_follow_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), lambda df: tables.stored(df, "test")).collect()
     assert {(r["node"], r["component"]) for r in found} == {(i, 0) for i in range(41)} | {(i, 100) for i in (100, 101, 102)}
     assert len(found) == 44
 
 
-def test_near_copies_equal_comparing_all_pairs(spark):
-    documents = odd_documents(spark)
-    texts = {r["text"] or "" for r in documents.collect()}
+def classes_of_all_pairs(texts: set[str]) -> dict[str, str]:
+    """The class of each text, found by comparing every pair."""
+
+    def counted(text: str) -> Counter:
+        words = text.lower().split()
+        return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
+
+    bags = {t: counted(t) for t in sorted(texts)}
     group = {t: t for t in texts}
-    for a, b in itertools.combinations(sorted(texts), 2):
-        if overlap(a, b) >= 0.8:
+    for (a, x), (b, y) in itertools.combinations(bags.items(), 2):
+        common = sum((x & y).values())
+        if common and common >= 0.8 * (x.total() + y.total() - common) and group[a] != group[b]:
             old, new = group[a], group[b]
             group = {t: new if g == old else g for t, g in group.items()}
+    return group
+
+
+def family(passage: int, texts: int, seed: int) -> list[str]:
+    """Made-up texts that share a passage, each with changes of its own; overlaps spread from 0.3 to 1."""
+    draw = random.Random(seed)
+    words = [f"p{seed}x{i}" for i in range(passage)]
+    found = []
+    for n in range(texts):
+        own, share = list(words), draw.choice([0.0, 0.01, 0.02, 0.03, 0.05])
+        for i in range(passage):
+            if draw.random() < share:
+                own[i] = f"v{draw.randrange(400)}"
+        kind = draw.random()
+        if kind < 0.3:
+            own += [f"t{n}x{i}" for i in range(draw.randrange(passage // 2))]
+        elif kind < 0.6:
+            own = own[draw.randrange(passage // 4) :]
+        found.append(" ".join(own))
+    return found
+
+
+def test_near_copies_equal_comparing_all_pairs(spark):
+    documents = odd_documents(spark)
+    members = [(1000 + i, t, "s1", None, None) for i, t in enumerate(family(120, 300, 1) + family(40, 100, 2))]
+    for rows in (documents, documents.union(spark.createDataFrame(members, documents.schema))):
+        group = classes_of_all_pairs({r["text"] or "" for r in rows.collect()})
+        check_classes(rows, group)
+
+
+def check_classes(documents, group):
     rows = near_copies.find_near_copies(documents).join(
         documents.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.coalesce("text", F.lit("")).alias("t")).distinct(),
         "node",
@@ -95,6 +133,14 @@ def test_near_copies_equal_comparing_all_pairs(spark):
     assert kept.columns == documents.columns and kept.count() == len(set(group.values()))
 
 
+def test_texts_with_much_of_their_own_are_compared_with_none(spark):
+    # A passage in 400 texts, each with a quarter of its own words: all overlap by 0.6, none by 0.8.
+    rows = [(n, n, list(range(300)) + list(range(1000 * n + 1000, 1000 * n + 1100)), 0, 0) for n in range(400)]
+    rows += [(1000, 1000, list(range(300)), 0, 0), (1001, 1001, [*range(290), -1], 0, 0)]
+    held = spark.createDataFrame(rows, "node long, component long, shingles array<long>, sketch_1 long, sketch_2 long")
+    assert [tuple(r) for r in near_copies.pairs_between_classes(held, 0.8).collect()] == [(1000, 1001)]
+
+
 def test_empty_tables_have_no_copies(spark):
     empty = no_documents(spark)
     assert exact_copies.without_copies(empty).count() == 0

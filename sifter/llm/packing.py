@@ -6,6 +6,10 @@ lengths that fill a sequence exactly are enumerated, and non-negative least
 squares fits how often to repeat each, so that together they use up the
 histogram.  The counts are rounded; what remains is packed by best fit, longest
 first.  Each piece then finds its place by its rank among pieces of its length.
+
+Ranks are given while pieces are written: a task counts its own, and only these
+counts are summed up over tasks.  No piece has to move for it as long as the
+table of counts is small enough for Spark to send it to all executors.
 """
 
 from __future__ import annotations
@@ -17,20 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.llm import tables
-from sifter.llm.tokenizing import ID, text_encoder, tokenizer_file
+from sifter.llm.tokenizing import ID, in_portions, text_encoder, tokenizer_file
 
 CAPACITY = 2048
 END_ID = 0
 FITTING_STEPS = 150
-PIECES_PER_SLICE = 8192
-#: Pieces that a task hands on at a time.
-PIECES_AT_ONCE = 2000
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, part int, rank long"
 
 
 def patterns_of(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -162,59 +165,80 @@ def plan_packing(counts: np.ndarray, capacity: int = CAPACITY) -> Plan:
     return Plan(np.cumsum(times) - times, sequence, offset, sequences)
 
 
+def ranks(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The rank of each piece among those of its length; ``seen`` counts the ones before and is updated."""
+    order = np.argsort(lengths, kind="stable")
+    counts = np.bincount(lengths, minlength=len(seen))
+    found = np.empty(len(lengths), np.int64)
+    found[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
+    found += seen[lengths]
+    seen += counts
+    return found
+
+
+def in_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Ids in a row as lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(ids.view(np.int32)))
+
+
+def checksums(lists: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
+    data = memoryview(lists.flatten().to_numpy().astype(ID, copy=False)).cast("B")
+    ends = ID.itemsize * (lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py())
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Cut each document's ids, with the end id after them, into pieces of at most ``capacity``."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = text_encoder(tokenizer), np.array([END_ID], ID).tobytes()
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-        for rows in batches:
-            found = []
-            for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"].to_list()), strict=True):
-                if len(found) >= PIECES_AT_ONCE:
-                    yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
-                    found = []
-                ids += end
-                for piece, start in enumerate(range(0, len(ids), capacity * ID.itemsize)):
-                    own = ids[start : start + capacity * ID.itemsize]
-                    row = (doc_id, piece, start // ID.itemsize, len(own) // ID.itemsize, zlib.crc32(own))
-                    found.append((*row, np.frombuffer(own, ID).astype(np.int32)))
-            yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
+    """Cut each document's ids, with the end id after them, into pieces of at most ``capacity``.
+
+    ``rank`` numbers the pieces of each length within a task, ``part``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, seen = text_encoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for rows in (own for batch in batches for own in in_portions(batch, "text")):
+            ids, sizes = encoder.encode(rows["text"])
+            ids, sizes = np.insert(ids, np.cumsum(sizes), END_ID), sizes + 1
+            pieces = -(-sizes // capacity)
+            document = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(sizes[document] - start, capacity)
+            lists = in_lists(ids, length)
+            columns = {
+                "doc_id": rows["doc_id"].take(pa.array(document)), "piece": piece.astype(np.int32), "start": start,
+                "length": length, "ids_crc32": checksums(lists), "ids": lists,
+                "part": np.full(len(piece), part, np.int32), "rank": ranks(length, seen),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tables.whole_text().alias("text"))
-    return texts.mapInPandas(cut, PIECE_SCHEMA)
+    return texts.mapInArrow(cut, PIECE_SCHEMA)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_slice: int = PIECES_PER_SLICE) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
-    Other columns pass through.  The places in a sequence follow each other
-    without gaps from 0.
+    ``part`` and ``rank`` must number the pieces of each length, as written by
+    ``tokenised_pieces``; other columns pass through.  The places in a sequence
+    follow each other without gaps from 0.
     """
-    histogram = pieces.groupBy("length").count().toPandas()  # at most ``capacity`` rows
+    counted = pieces.groupBy("length", "part").count()
+    histogram = counted.groupBy("length").agg(F.sum("count").alias("count")).toPandas()  # at most ``capacity`` rows
     counts = np.zeros(capacity + 1, np.int64)
     counts[histogram["length"]] = histogram["count"]
     plan = pieces.sparkSession.sparkContext.broadcast(plan_packing(counts, capacity))
     before_length = np.cumsum(counts) - counts
-
-    # Ranks within a length, however common it is: a slice's rows, after those of earlier slices.
-    slices = max(1, -(-int(counts.sum()) // pieces_per_slice))
-    sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
-    earlier = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        sliced.groupBy("length", "slice")
-        .count()
-        .select("length", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("number"))
-    )
-    rank = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "ids_crc32")) - 1
-    numbered = sliced.join(starts, ["length", "slice"]).withColumn("number", F.col("number") + rank)
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counted.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
 
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         sequence, offset = plan.value.place(before_length[length.to_numpy()] + number.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    placed = F.pandas_udf(place, "sequence_id long, offset long")("length", "number")
-    return numbered.withColumn("place", placed).select(*pieces.columns, "place.sequence_id", "place.offset")
+    placed = F.pandas_udf(place, "sequence_id long, offset long")("length", F.col("before") + F.col("rank"))
+    kept = [name for name in pieces.columns if name not in ("part", "rank")]
+    return pieces.join(starts, ["length", "part"]).withColumn("place", placed).select(*kept, "place.sequence_id", "place.offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -230,9 +254,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's tokens lie in packed training sequences of 2048, with a digest of what lies there."""
     packed = pack_documents(tables.read(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
-
-    def digest(pieces: pd.Series) -> pd.Series:
-        return pieces.map(lambda ids: zlib.crc32(ids.astype(ID).tobytes())).astype("int64")
-
-    digest.__annotations__ = {"pieces": pd.Series, "return": pd.Series}
-    return packed.withColumn("ids_crc32", F.pandas_udf(digest, "long")("ids")).drop("ids")
+    return packed.withColumn("ids_crc32", F.arrow_udf(checksums, "long")("ids")).drop("ids")

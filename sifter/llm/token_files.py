@@ -17,32 +17,37 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.llm import range_coder, tables
-from sifter.llm.tokenizing import ID, text_encoder, tokenizer_file
+from sifter.llm.packing import checksums, in_lists
+from sifter.llm.tokenizing import ID, in_portions, text_encoder, tokenizer_file
 from sifter.session import run_folder
 
 END_ID = 1
 #: Ids after which a segment is closed.
 IDS_PER_SEGMENT = 2048 * range_coder.BLOCK
 
+SEGMENT = pa.schema([
+    ("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+    ("sizes", pa.list_(pa.int32())), ("checksums", pa.list_(pa.int64())), ("payload", pa.binary()),
+])
 SEGMENT_SCHEMA = (
     "part int, segment int, doc_ids array<long>, lengths array<long>, "
     "sizes array<int>, checksums array<long>, payload binary"
 )
 
 
-def segment_row(part: int, segment: int, doc_ids: list, ids: list[bytes]) -> tuple:
+def segment_row(part: int, segment: int, doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> dict:
     """One segment with all its documents."""
-    blocks = range_coder.encode(np.frombuffer(b"".join(ids), ID))
-    lengths = [len(own) // ID.itemsize for own in ids]
-    return (
-        part, segment, doc_ids, lengths, [len(b) for b in blocks], [zlib.crc32(b) for b in blocks], b"".join(blocks)
-    )
+    blocks = range_coder.encode(ids)
+    return {
+        "part": part, "segment": segment, "doc_ids": doc_ids, "lengths": lengths, "sizes": [len(b) for b in blocks],
+        "checksums": [zlib.crc32(b) for b in blocks], "payload": b"".join(blocks),
+    }
 
 
 def segment_ids(lengths: np.ndarray, sizes: np.ndarray, checksums: np.ndarray, payload: bytes) -> np.ndarray:
@@ -64,24 +69,32 @@ def write_token_files(
     id are ordered by text.
     """
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = text_encoder(tokenizer), np.array([end_id], ID).tobytes()
-        part, segment, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
-        columns = [column.split()[0] for column in SEGMENT_SCHEMA.split(", ")]
-        for rows in batches:
-            for doc_id, own in zip(rows["doc_id"], encoder.encode(rows["text"].to_list()), strict=True):
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                ids.append(own + end)
-                size += len(own) // ID.itemsize + 1
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, segment = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        doc_ids, lengths, ids, size = [], [], [], 0
+        for rows in (own for batch in batches for own in in_portions(batch, "text")):
+            new_ids, sizes = encoder.encode(rows["text"])
+            new_ids, sizes = np.insert(new_ids, np.cumsum(sizes), end_id), sizes + 1
+            ends, new_docs, start = np.append(0, np.cumsum(sizes)), rows["doc_id"].to_pylist(), 0
+            while start < len(new_docs):
+                # Up to the document that fills the segment.
+                stop = int(np.searchsorted(ends, ends[start] + ids_per_segment - size))
+                stop = min(stop, len(new_docs))
+                doc_ids += new_docs[start:stop]
+                lengths += sizes[start:stop].tolist()
+                ids.append(new_ids[ends[start] : ends[stop]])
+                size += len(ids[-1])
                 if size >= ids_per_segment:
-                    yield pd.DataFrame([segment_row(part, segment, doc_ids, ids)], columns=columns)
-                    segment, doc_ids, ids, size = segment + 1, [], [], 0
-        if ids:
-            yield pd.DataFrame([segment_row(part, segment, doc_ids, ids)], columns=columns)
+                    row = segment_row(part, segment, doc_ids, lengths, np.concatenate(ids))
+                    yield pa.RecordBatch.from_pylist([row], SEGMENT)
+                    segment, doc_ids, lengths, ids, size = segment + 1, [], [], [], 0
+                start = stop
+        if doc_ids:
+            yield pa.RecordBatch.from_pylist([segment_row(part, segment, doc_ids, lengths, np.concatenate(ids))], SEGMENT)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tables.whole_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(segments, SEGMENT_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -101,22 +114,22 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
         "part", "segment", (F.col("before_part") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("before")
     )
 
-    def documents_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for row in rows.itertuples():
-                ids = segment_ids(row.lengths, row.sizes, row.checksums, row.payload).astype(ID)
-                ends = np.cumsum(row.lengths)
-                own = [ids[end - length : end] for end, length in zip(ends, row.lengths, strict=True)]
-                found = pd.DataFrame({
-                    "part": row.part, "segment": row.segment, "doc_id": pd.array(row.doc_ids, "Float64").astype("Int64")
-                    if row.doc_ids.dtype == float else row.doc_ids,
-                    "within": ends - row.lengths, "n_tokens": row.lengths,
-                    "ids_crc32": [zlib.crc32(x.tobytes()) for x in own],
-                })
-                yield found.assign(ids=[x.astype(np.int32) for x in own]) if with_ids else found
+    def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {name: batch[name][i] for name in batch.schema.names}
+                lengths, sizes, sums = (row[name].values.to_numpy() for name in ("lengths", "sizes", "checksums"))
+                lists = in_lists(segment_ids(lengths, sizes, sums, row["payload"].as_py()), lengths)
+                found = {
+                    "part": np.full(len(lengths), row["part"].as_py(), np.int32),
+                    "segment": np.full(len(lengths), row["segment"].as_py(), np.int32),
+                    "doc_id": row["doc_ids"].values, "within": np.cumsum(lengths) - lengths, "n_tokens": lengths,
+                    "ids_crc32": checksums(lists),
+                }
+                yield pa.RecordBatch.from_pydict(found | {"ids": lists} if with_ids else found)
 
     schema = "part int, segment int, doc_id long, within long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return files.mapInPandas(documents_of, schema).join(starts, ["part", "segment"]).select(
+    return files.mapInArrow(documents_of, schema).join(starts, ["part", "segment"]).select(
         "doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids
     )
 

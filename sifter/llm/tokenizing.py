@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Words, and parts of words, in each of the two halves of their memories.
-WORDS_REMEMBERED = 100_000
-PARTS_REMEMBERED = 250_000
-#: Characters that are encoded at a time.
-CHARACTERS_AT_ONCE = 1_000_000
-#: Control characters that Python takes for white space and tokenizers do not.
-UNCLEAR_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: Words in each of the two halves of their memory.
+WORDS_REMEMBERED = 400_000
+#: Bytes of text that are encoded at a time; a longer text is encoded alone.
+BYTES_AT_ONCE = 16_000_000
 ID = np.dtype("<u4")
 #: An English word with signs behind it, the most common form of a word in a text.
-WORD_AND_SIGNS = re.compile(r"([A-Za-z]+)([^\w\s']*)", re.ASCII)
+WORD_AND_SIGNS = r"^(?P<letters>[A-Za-z]+)(?P<signs>[!-&(-/:-@\[-^`{-~]*)$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,24 +38,29 @@ class Memory(dict):
         self.size = size
         self.older: dict[str, bytes] = {}
 
-    def lacking(self, words: set[str]) -> set[str]:
-        """The words that are not remembered; room is made for them."""
-        missing = words.difference(self)
-        if len(self) + len(missing) > self.size:
-            self.older = dict(self)
-            self.clear()
-            missing = words
-        known = missing & self.older.keys()
-        self.update((word, self.older[word]) for word in known)
-        return missing - known
+    def recall(self, words: list[str], learn: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """Ids of each of these distinct words; ``learn`` gives those that are not remembered."""
+        found = list(map(self.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            if len(self) + len(missing) > self.size:
+                self.older = dict(self)
+                self.clear()
+            for i in missing:
+                found[i] = self.older.get(words[i])
+            new = [i for i in missing if found[i] is None]
+            for i, ids in zip(new, learn([words[i] for i in new]), strict=True):
+                found[i] = ids
+            self.update((words[i], found[i]) for i in missing)
+        return found
 
 
 class TextEncoder:
     """Encodes texts with a file of the ``tokenizers`` library, without special tokens around them.
 
-    If the tokenizer treats words between white space on their own, each word
-    is encoded once and remembered, which saves most of the work.  Other
-    tokenizers get whole texts.
+    If the tokenizer treats words between white space on their own, each
+    distinct word is encoded once and remembered, which saves most of the work.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
@@ -70,7 +73,7 @@ class TextEncoder:
         self.by_sign = self.by_word and self.encoded(["Word),"]) == [b"".join(self.encoded(["word", "),"]))]
         # True if lower-case English letters reach the tokenizer's model as they are.
         self.by_letter = self.by_sign and [self.of_letters("tokenizers")] == self.encoded(["tokenizers"])
-        self.words, self.parts = Memory(WORDS_REMEMBERED), Memory(PARTS_REMEMBERED)
+        self.words = Memory(WORDS_REMEMBERED)
 
     def of_letters(self, word: str) -> bytes:
         """Ids of a word that needs no preparation."""
@@ -81,42 +84,64 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [packed(one.ids) for one in found]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, in order, as little-endian 32-bit numbers."""
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= CHARACTERS_AT_ONCE):
-                size += len(texts[end])
-                end += 1
-            yield from self.encode_some(texts[start:end])
-            start = end
-
-    def learn(self, words: set[str]) -> None:
-        """Remember new words; those that differ in case or signs only are encoded once."""
-        parts = {word: (word,) for word in words}
-        if self.by_sign:
-            for word in words:
-                if word.isascii() and (match := WORD_AND_SIGNS.fullmatch(word)):
-                    parts[word] = (match[1].lower(), match[2]) if match[2] else (match[1].lower(),)
-        new = self.parts.lacking({part for own in parts.values() for part in own})
-        if self.by_letter:
-            plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
-            self.parts.update((part, self.of_letters(part)) for part in plain)
-            new -= plain
-        others = list(new)
-        self.parts.update(zip(others, self.encoded(others), strict=True))
-        ids = self.parts.__getitem__
-        self.words.update((word, b"".join(map(ids, own))) for word, own in parts.items())
-
-    def encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of texts that fit in memory together with their words."""
-        plain = [self.by_word and not any(c in text for c in UNCLEAR_SPACE) for text in texts]
-        words = [text.split() if own else [] for text, own in zip(texts, plain, strict=True)]
-        self.learn(self.words.lacking(set().union(*words)))
-        ids = self.words.__getitem__
-        for text, own, split in zip(texts, plain, words, strict=True):
-            yield b"".join(map(ids, split)) if own else self.encoded([text])[0]
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of new words."""
+        if not self.by_letter:
+            return self.encoded(words)
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = iter(self.encoded([word for word, own in zip(words, plain, strict=True) if not own]))
+        return [self.of_letters(word) if own else next(others) for word, own in zip(words, plain, strict=True)]
+
+    def recalled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        coded = words.dictionary_encode()
+        distinct = self.words.recall(coded.dictionary.to_pylist(), self.of_words)
+        sizes = np.fromiter(map(len, distinct), np.int32, len(distinct)) // ID.itemsize
+        return chosen(np.frombuffer(b"".join(distinct), ID), sizes, coded.indices.to_numpy())
+
+    def of_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and how many each has; words that differ in case or signs share them."""
+        if not self.by_sign:
+            return self.recalled(words)
+        split = pc.extract_regex(words, WORD_AND_SIGNS)
+        letters = pc.coalesce(pc.ascii_lower(pc.struct_field(split, "letters")), words)
+        signs = pc.fill_null(pc.struct_field(split, "signs"), "")
+        ids, sizes = self.recalled(pa.concat_arrays([letters, signs]))
+        both = np.arange(2 * len(words)).reshape(2, -1).T.reshape(-1)
+        return chosen(ids, sizes, both)[0], sizes.reshape(2, -1).sum(axis=0, dtype=np.int32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.  No text may be null."""
+        if not self.by_word:
+            found = self.encoded(texts.to_pylist())
+            return np.frombuffer(b"".join(found), ID), np.array([len(ids) // ID.itemsize for ids in found], np.int64)
+        # White space beyond ASCII stays within words; the tokenizer takes care of it.
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        ids, sizes = chosen(*self.of_distinct(coded.dictionary), coded.indices.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        offsets = split.offsets.to_numpy()
+        return ids, np.diff(ends[offsets - offsets[0]])
+
+
+def chosen(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and sizes of ``words``, given by number, out of all words' ``ids`` in a row and their ``sizes``."""
+    begin = np.cumsum(sizes, dtype=np.int32) - sizes
+    own = sizes[words]
+    at = np.repeat(begin[words] - (np.cumsum(own, dtype=np.int32) - own), own)
+    at += np.arange(len(at), dtype=np.int32)
+    return ids[at], own
+
+
+def in_portions(batch: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of bounded bytes in a text column; a longer text stands alone."""
+    total = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(total):
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + size, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 @lru_cache(maxsize=1)

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sifter.llm import range_coder
-from sifter.llm.tokenizing import ID, TextEncoder, tokenizer_file
+from sifter.llm.tokenizing import TextEncoder, in_portions, tokenizer_file
 
-ODD_TEXTS = ["", " ", "One two\n\ntwo", "it's 1234 ...!? (x)", "a\x1cb", "é e\u0301 ß İ ſ", "<|endoftext|> x", "语言 🙂🙂", "a" * 5000]
+ODD_TEXTS = ["", " ", "One two\n\ntwo", "it's 1234 ...!? (x)", "a\x1cb", "é e\u0301 ß İ ſ", "ouêoi. Èa, caf\u00e9!", "<|endoftext|> x", "语言 🙂🙂", "a" * 5000]
+
+
+def ids_of(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
+    ids, sizes = encoder.encode(pa.array(texts, pa.string()))
+    assert sizes.sum() == len(ids)
+    return [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] if texts else []
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -19,7 +26,7 @@ def test_ids_equal_those_of_whole_texts(name):
     path = tokenizer_file(name)
     plain, encoder = Tokenizer.from_file(path), TextEncoder(path)
     for _ in range(2):  # from scratch, then from memory
-        got = [np.frombuffer(ids, ID).tolist() for ids in encoder.encode(ODD_TEXTS)]
+        got = ids_of(encoder, ODD_TEXTS)
         assert got == [one.ids for one in plain.encode_batch(ODD_TEXTS, add_special_tokens=False)]
 
 
@@ -27,7 +34,7 @@ def test_ids_equal_those_of_whole_texts(name):
 @given(st.lists(st.text(max_size=30), max_size=5))
 def test_any_text_is_encoded_like_the_library_does(texts):
     plain, encoder = test_any_text_is_encoded_like_the_library_does.tools
-    got = [np.frombuffer(ids, ID).tolist() for ids in encoder.encode(texts)]
+    got = ids_of(encoder, texts)
     assert got == [one.ids for one in plain.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -35,6 +42,21 @@ PATH = tokenizer_file("word_bpe_49k.json")
 test_any_text_is_encoded_like_the_library_does.tools = (Tokenizer.from_file(PATH), TextEncoder(PATH))
 
 
+def test_words_are_forgotten_and_learned_again(monkeypatch):
+    monkeypatch.setattr("sifter.llm.tokenizing.WORDS_REMEMBERED", 5)
+    encoder, plain = TextEncoder(PATH), Tokenizer.from_file(PATH)
+    for turn in range(20):
+        texts = [" ".join(f"word{chr(97 + (turn * i) % 11)}," for i in range(4)), "always here"]
+        assert ids_of(encoder, texts) == [one.ids for one in plain.encode_batch(texts, add_special_tokens=False)]
+        assert len(encoder.words) <= 8
+
+
+def test_portions_hold_every_text_once():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * n for n in (0, 3, 50, 0, 4, 4, 4, 0)]}).slice(1)
+    parts = [part["text"].to_pylist() for part in in_portions(batch, "text", 8)]
+    assert [list(map(len, part)) for part in parts] == [[3], [50], [0, 4, 4], [4, 0]]
+
+
 @pytest.mark.parametrize("size", [0, 1, 4095, 4096, 4097, 20_000])
 @pytest.mark.parametrize("most", [1, 3, 50_000, range_coder.ID_LIMIT])
 def test_coded_ids_come_back(size, most):

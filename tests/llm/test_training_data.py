@@ -83,6 +83,14 @@ def test_packing_digests_tell_what_lies_in_the_sequences(spark, sf0001, monkeypa
     assert [r["ids_crc32"] for r in damaged] == [zlib.crc32(np.array([7], "<u4").tobytes())]
 
 
+def test_large_ids_stay_exact_beside_a_null_one(spark):
+    documents = spark.createDataFrame([(2**60 + 1, "one"), (None, "two"), (2**60 + 3, "three")], "doc_id long, text string").coalesce(1)
+    path = f"{run_folder(spark, 'test')}/{uuid.uuid4().hex}"
+    token_files.write_token_files(documents, path, PATH)
+    for found in (packing.pack_documents(documents, PATH), token_files.read_token_files(spark, path)):
+        assert {r["doc_id"] for r in found.collect()} == {2**60 + 1, None, 2**60 + 3}
+
+
 def test_patterns_come_near_the_fewest_sequences():
     draw = np.random.default_rng(4)
     lengths = np.clip(draw.lognormal(5.5, 1.2, 40_000).astype(int), 1, 1024)
@@ -109,8 +117,8 @@ def test_token_files_give_back_every_document_in_order(spark):
 
 
 def test_a_damaged_block_is_noticed():
-    part = token_files.segment_row(0, 0, [1], [np.arange(50, dtype="<u4").tobytes()])
-    _, _, _, lengths, sizes, checksums, payload = part
+    row = token_files.segment_row(0, 0, [1], [50], np.arange(50, dtype="<u4"))
+    lengths, sizes, checksums, payload = (row[name] for name in ("lengths", "sizes", "checksums", "payload"))
     assert token_files.segment_ids(lengths, sizes, checksums, payload).tolist() == list(range(50))
     with pytest.raises(ValueError, match="checksum"):
         token_files.segment_ids(lengths, sizes, checksums, payload[:-1] + bytes([payload[-1] ^ 1]))

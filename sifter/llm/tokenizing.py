@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words in each of the two halves of their memory.
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 250_000
 #: Bytes of text that are encoded at a time; a longer text is encoded alone.
-BYTES_AT_ONCE = 16_000_000
+BYTES_AT_ONCE = 4_000_000
 ID = np.dtype("<u4")
 #: An English word with signs behind it, the most common form of a word in a text.
 WORD_AND_SIGNS = r"^(?P<letters>[A-Za-z]+)(?P<signs>[!-&(-/:-@\[-^`{-~]*)$"

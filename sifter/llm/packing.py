@@ -8,13 +8,13 @@ histogram.  The counts are rounded; what remains is packed by best fit, longest
 first.  Each piece then finds its place by its rank among pieces of its length.
 
 Ranks are given while pieces are written: a task counts its own, and only these
-counts are summed up over tasks.  No piece has to move for it as long as the
-table of counts is small enough for Spark to send it to all executors.
+counts are summed up over tasks.  Up to MOST_COUNTS of them are sent to all
+executors, and no piece has to move.  Beyond that, pieces and counts are joined
+by a shuffle.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,8 +32,10 @@ from sifter.llm.tokenizing import ID, in_portions, text_encoder, tokenizer_file
 CAPACITY = 2048
 END_ID = 0
 FITTING_STEPS = 150
+#: Counts of some 20 bytes each.
+MOST_COUNTS = 2_000_000
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, part int, rank long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, part int, rank long"
 
 
 def patterns_of(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -176,21 +178,10 @@ def ranks(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return found
 
 
-def in_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Ids in a row as lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(ids.view(np.int32)))
-
-
-def checksums(lists: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
-    data = memoryview(lists.flatten().to_numpy().astype(ID, copy=False)).cast("B")
-    ends = ID.itemsize * (lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py())
-    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
-
-
 def tokenised_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids, with the end id after them, into pieces of at most ``capacity``.
 
+    ``ids`` holds them as little-endian unsigned 32-bit numbers.
     ``rank`` numbers the pieces of each length within a task, ``part``.
     """
 
@@ -204,10 +195,11 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
             piece = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * capacity
             length = np.minimum(sizes[document] - start, capacity)
-            lists = in_lists(ids, length)
+            data, ends = ids.astype(ID, copy=False).tobytes(), np.cumsum(length) * ID.itemsize
+            held = [data[end - size : end] for end, size in zip(ends.tolist(), (length * ID.itemsize).tolist(), strict=True)]
             columns = {
                 "doc_id": rows["doc_id"].take(pa.array(document)), "piece": piece.astype(np.int32), "start": start,
-                "length": length, "ids_crc32": checksums(lists), "ids": lists,
+                "length": length, "ids": pa.array(held, pa.binary()),
                 "part": np.full(len(piece), part, np.int32), "rank": ranks(length, seen),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -223,7 +215,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``tokenised_pieces``; other columns pass through.  The places in a sequence
     follow each other without gaps from 0.
     """
-    counted = pieces.groupBy("length", "part").count()
+    counted = tables.stored(pieces.groupBy("length", "part").count(), "packing")
     histogram = counted.groupBy("length").agg(F.sum("count").alias("count")).toPandas()  # at most ``capacity`` rows
     counts = np.zeros(capacity + 1, np.int64)
     counts[histogram["length"]] = histogram["count"]
@@ -231,6 +223,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     before_length = np.cumsum(counts) - counts
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counted.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    if counted.count() <= MOST_COUNTS:
+        starts = F.broadcast(starts)
 
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         sequence, offset = plan.value.place(before_length[length.to_numpy()] + number.to_numpy())
@@ -245,7 +239,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
     """Pack all documents (doc_id, text; null text is empty) into as few sequences as possible.
 
     Returns one row per piece: doc_id, piece, start (ids of its document before
-    it), length, ids_crc32, the ids themselves, sequence_id and offset.
+    it), length, ids (little-endian unsigned 32-bit numbers), sequence_id and offset.
     Only documents longer than a sequence are cut.
     """
     return pack(tables.stored(tokenised_pieces(documents, tokenizer, capacity), "packing"), capacity)
@@ -254,4 +248,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's tokens lie in packed training sequences of 2048, with a digest of what lies there."""
     packed = pack_documents(tables.read(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return packed.withColumn("ids_crc32", F.arrow_udf(checksums, "long")("ids")).drop("ids")
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sifter.llm import range_coder, tables
-from sifter.llm.packing import checksums, in_lists
 from sifter.llm.tokenizing import ID, in_portions, text_encoder, tokenizer_file
 from sifter.session import run_folder
 
@@ -50,6 +49,17 @@ def segment_row(part: int, segment: int, doc_ids: list[int | None], lengths: lis
     }
 
 
+def in_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Ids in a row as lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(ids.view(np.int32)))
+
+
+def checksums(ids: np.ndarray, lengths: np.ndarray) -> list[int]:
+    """CRC-32 of each document's ids as little-endian 32-bit numbers."""
+    data, ends = memoryview(ids.astype(ID, copy=False)).cast("B"), np.cumsum(lengths) * ID.itemsize
+    return [zlib.crc32(data[end - ID.itemsize * size : end]) for end, size in zip(ends.tolist(), lengths.tolist(), strict=True)]
+
+
 def segment_ids(lengths: np.ndarray, sizes: np.ndarray, checksums: np.ndarray, payload: bytes) -> np.ndarray:
     """All ids of a segment; a block that was damaged raises an error."""
     ends = np.cumsum(sizes)
@@ -119,14 +129,14 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
             for i in range(len(batch)):
                 row = {name: batch[name][i] for name in batch.schema.names}
                 lengths, sizes, sums = (row[name].values.to_numpy() for name in ("lengths", "sizes", "checksums"))
-                lists = in_lists(segment_ids(lengths, sizes, sums, row["payload"].as_py()), lengths)
+                ids = segment_ids(lengths, sizes, sums, row["payload"].as_py())
                 found = {
                     "part": np.full(len(lengths), row["part"].as_py(), np.int32),
                     "segment": np.full(len(lengths), row["segment"].as_py(), np.int32),
                     "doc_id": row["doc_ids"].values, "within": np.cumsum(lengths) - lengths, "n_tokens": lengths,
-                    "ids_crc32": checksums(lists),
+                    "ids_crc32": checksums(ids, lengths),
                 }
-                yield pa.RecordBatch.from_pydict(found | {"ids": lists} if with_ids else found)
+                yield pa.RecordBatch.from_pydict(found | {"ids": in_lists(ids, lengths)} if with_ids else found)
 
     schema = "part int, segment int, doc_id long, within long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return files.mapInArrow(documents_of, schema).join(starts, ["part", "segment"]).select(

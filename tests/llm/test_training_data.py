@@ -56,13 +56,15 @@ def expected_ids(documents, end: int) -> list[tuple]:
     return [(i, [*ids, end]) for i, ids in rows]
 
 
-def test_packed_pieces_hold_all_ids_without_gaps(spark):
+@pytest.mark.parametrize("most_counts", [0, packing.MOST_COUNTS])
+def test_packed_pieces_hold_all_ids_without_gaps(spark, monkeypatch, most_counts):
+    monkeypatch.setattr(packing, "MOST_COUNTS", most_counts)
     documents = odd_documents(spark)
     rows = packing.pack_documents(documents, PATH, capacity=256).toPandas()
     wanted = sorted(
         (-1 if i is None else i, n // 256, ids[n : n + 256]) for i, ids in expected_ids(documents, 0) for n in range(0, len(ids), 256)
     )
-    got = sorted((int(i), int(p), list(x)) for i, p, x in zip(rows["doc_id"].fillna(-1), rows["piece"], rows["ids"], strict=True))
+    got = sorted((int(i), int(p), np.frombuffer(x, "<u4").tolist()) for i, p, x in zip(rows["doc_id"].fillna(-1), rows["piece"], rows["ids"], strict=True))
     assert got == wanted
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         ends = own["length"].cumsum()
@@ -75,12 +77,12 @@ def test_packing_digests_tell_what_lies_in_the_sequences(spark, sf0001, monkeypa
     pack = packing.pack
     whole = packing.document_packing(spark, sf0001).select("doc_id", "piece", "ids_crc32").toPandas()
     pieces = packing.pack_documents(tables.read(spark, sf0001, "documents"), PATH).toPandas()
-    wanted = {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pieces.itertuples()}
+    wanted = {(r.doc_id, r.piece): zlib.crc32(r.ids) for r in pieces.itertuples()}
     assert {(r.doc_id, r.piece): r.ids_crc32 for r in whole.itertuples()} == wanted
-    # Made-up damage: every packed piece holds the id 7 only.
-    monkeypatch.setattr(packing, "pack", lambda *a: pack(*a).withColumn("ids", F.array(F.lit(7))))
+    # Made-up damage: every packed piece holds the same byte.
+    monkeypatch.setattr(packing, "pack", lambda *a: pack(*a).withColumn("ids", F.lit(b"\x07")))
     damaged = packing.document_packing(spark, sf0001).select("ids_crc32").distinct().collect()
-    assert [r["ids_crc32"] for r in damaged] == [zlib.crc32(np.array([7], "<u4").tobytes())]
+    assert [r["ids_crc32"] for r in damaged] == [zlib.crc32(b"\x07")]
 
 
 def test_large_ids_stay_exact_beside_a_null_one(spark):

@@ -13,9 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def uniform_draw(salt: str, key: Column) -> Column:
+def whole_draw(salt: str, key: Column) -> Column:
+    """The draw as a whole number below 2^32."""
     digest = F.md5(F.concat(F.lit(f"{salt}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def uniform_draw(salt: str, key: Column) -> Column:
+    return whole_draw(salt, key) / F.lit(4294967296.0)
 
 
 def joined_key(columns: list[str], sep: str = "|") -> Column:

@@ -32,7 +32,7 @@ from sifter.llm.tokenizing import ID, in_portions, text_encoder, tokenizer_file
 CAPACITY = 2048
 END_ID = 0
 FITTING_STEPS = 150
-#: Counts of some 20 bytes each.
+#: Counts of some 100 bytes each, in memory.
 MOST_COUNTS = 2_000_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, part int, rank long"

@@ -8,18 +8,23 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-#: Partitions of a training table unless the caller says otherwise.  About twice
-#: the cluster's cores keeps them all busy in every pass of a solver.
-FIT_PARTITIONS = 16
 
+def fit_partitions(df: DataFrame, partitions: int | None = None) -> int:
+    """Partitions of a training table: those asked for, or as many as the session's shuffles have.
 
-def dealt(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Deal rows to ``partitions`` by their content, in a fixed order within each.
+    Two or three times the cluster's cores keep them all busy in every pass of a
+    solver; a partition's rows should fit in an executor's memory.
+    """
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows to ``partitions`` (see ``fit_partitions``) by their content, in a fixed order within each.
 
     Estimators that draw random numbers per partition, such as forests, then
     give the same model however many cores read the input, and after a retry.
     """
-    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
+    return df.repartition(fit_partitions(df, partitions), *df.columns).sortWithinPartitions(*df.columns)
 
 
 @contextmanager

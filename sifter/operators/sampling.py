@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sifter.functions.draws import uniform_draw
+from sifter.functions.draws import uniform_draw, whole_draw
 
 
 def in_training(key: Column, train_fraction: float = 0.8) -> Column:
@@ -18,6 +18,11 @@ def in_training(key: Column, train_fraction: float = 0.8) -> Column:
     return uniform_draw("split", key) < F.lit(train_fraction)
 
 
+def fold_of(key: Column, folds: int) -> Column:
+    """The fold of a row, from 1 to ``folds``."""
+    return (whole_draw("fold", key) % folds + 1).cast("int")
+
+
 def train_test_split(df: DataFrame, is_train: str) -> tuple[DataFrame, DataFrame]:
     """The two sides of a table that a boolean column tells apart, without that column."""
     return df.where(is_train).drop(is_train), df.where(~F.col(is_train)).drop(is_train)

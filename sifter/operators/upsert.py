@@ -14,14 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def load_folder(path: str, load: int) -> str:
+    """A new folder for the files of load number ``load`` of the keyed table at ``path``."""
+    return f"{path.rstrip('/')}/load={load}/attempt=a-{uuid.uuid4().hex}"
+
+
 def write_load(rows: DataFrame, path: str, load: int) -> None:
     """Add ``rows``, one per key, to the keyed table at ``path`` as load number ``load``."""
-    rows.write.parquet(f"{path}/load={load}/attempt=a-{uuid.uuid4().hex}")
+    rows.write.parquet(load_folder(path, load))
 
 
 def read_current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """The row of the highest load for each key; without key columns, the row of the highest load."""
-    rows = spark.read.parquet(path)
+    return current_rows(spark.read.parquet(path), key)
+
+
+def current_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """As ``read_current``, of the rows of all loads as read from a keyed table."""
     columns = [c for c in rows.columns if c not in ("load", "attempt")]
     values = [c for c in columns if c not in key]
     latest = F.max(F.struct("load", "attempt", *values)).alias("latest")

@@ -39,7 +39,7 @@ from sifter.operators.models import (
     random_forest,
     split_accuracy,
 )
-from sifter.operators.partitioning import FIT_PARTITIONS, as_report, dealt, persisted
+from sifter.operators.partitioning import as_report, dealt, persisted
 from sifter.session import run_folder
 from sifter.sources.tables import CENSUS_COLUMNS, read_table, table_path
 
@@ -221,7 +221,7 @@ def prepared(
     test: DataFrame,
     numeric: Sequence[str] = NUMERIC,
     categorical: Sequence[str] = CATEGORICAL,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> Iterator[tuple[Coding, DataFrame, DataFrame]]:
     """Code clean records and keep both tables in memory while the block runs."""
     with persisted(dealt(train, partitions)) as rows:
@@ -249,16 +249,18 @@ def classify(
     label: str = "class",
     columns: Sequence[str] = CENSUS_COLUMNS,
     file_format: str = "parquet",
+    partitions: int | None = None,
 ) -> DataFrame:
     """(model, split, rows, accuracy) of estimators on coded records of two tables.
 
     ``columns`` are those of the inputs; a record with a null in any is dropped.
+    For ``partitions`` see ``fit_partitions``.
     """
     train, test = (
         clean_records(read_table(spark, path, list(columns), file_format), numeric, categorical, label)
         for path in (train_path, test_path)
     )
-    with prepared(train, test, numeric, categorical) as (_, coded, coded_test):
+    with prepared(train, test, numeric, categorical, partitions) as (_, coded, coded_test):
         return as_report(compare_classifiers(coded, coded_test, "label", estimators))
 
 
@@ -388,9 +390,6 @@ def income_linear_per_table(spark: SparkSession, tables: str) -> DataFrame:
         return assemble_features(coded.withColumnRenamed("class_index", "label"), FEATURES)
 
     # Raw classes can have more than two codes (spellings with and without the
-    # leading space); the model is binary with code 1 positive, and each row is
-    # judged against its own code.
-    positive = (F.col("label") == 1).cast("double")
-    with persisted(dealt(train)) as rows, persisted(own_codes(rows).withColumn("positive", positive)) as coded:
-        model = logistic("positive", reg=0.0).fit(coded)
-        return as_report(split_accuracy(model, coded.drop("positive"), own_codes(test)))
+    # leading space); each is a class of its own.
+    with persisted(dealt(train)) as rows, persisted(own_codes(rows)) as coded:
+        return as_report(split_accuracy(logistic("label", reg=0.0).fit(coded), coded, own_codes(test)))

@@ -14,6 +14,7 @@ holding ``comment_train.parquet`` and ``comment_test.parquet``.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,8 +40,9 @@ from sifter.operators.features import (
 from sifter.operators.joins import join_scores
 from sifter.operators.metrics import roc_auc
 from sifter.operators.models import fit_all, logistic, positive_probability
-from sifter.operators.partitioning import FIT_PARTITIONS, persisted
+from sifter.operators.partitioning import fit_partitions, persisted
 from sifter.operators.sampling import in_training, limit_rows, train_test_split
+from sifter.operators.upsert import current_rows, load_folder, read_current, write_load
 from sifter.session import run_folder
 from sifter.sources.csv import write_csv
 from sifter.sources.tables import (
@@ -61,6 +63,7 @@ TEXT_MAX_ITER = 100
 TEXT_TOL = 1e-6
 COMPACT_FEATURES = 4096
 TRIAL_ROWS = 5000
+PENALTIES = (0.01, 0.1, 1.0)
 
 
 # --- reading and validation -------------------------------------------------
@@ -138,29 +141,41 @@ def fit_text_models(
     num_features: int = NUM_FEATURES,
     reg: float = REG,
     fit_rows: DataFrame | None = None,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
     at_once: int = 2,
 ) -> TextModels:
     """Fit features on ``train`` (valid rows, float labels) and one model per label.
 
     ``fit_rows`` optionally restricts the rows the logistic models see; the IDF
-    always comes from all of ``train``.  ``at_once`` models are fitted at a time.
+    always comes from all of ``train``.  Fits read ``partitions`` partitions (see
+    ``fit_partitions``), ``at_once`` models at a time.
     """
+    estimators = [logistic(lab, reg=reg, prefix=f"{lab}_", max_iter=TEXT_MAX_ITER, tol=TEXT_TOL) for lab in labels]
+    return TextModels(fit_on_text(train, labels, estimators, num_features, fit_rows, partitions, at_once), list(labels))
+
+
+def fit_on_text(
+    train: DataFrame,
+    labels: Sequence[str],
+    estimators: list,
+    num_features: int = NUM_FEATURES,
+    fit_rows: DataFrame | None = None,
+    partitions: int | None = None,
+    at_once: int = 2,
+) -> PipelineModel:
+    """Hashing, IDF and every estimator's model, as one pipeline over tokens; see ``fit_text_models``."""
     hashing = hashing_tf("tokens", "tf", num_features)
 
     def counted(rows: DataFrame) -> DataFrame:
-        rows = rows.select("comment_text", *labels).repartition(partitions)
+        rows = rows.select("comment_text", *labels).repartition(fit_partitions(rows, partitions))
         return hashing.transform(with_tokens(rows)).select("tf", *labels)
 
     with persisted(counted(train)) as counts:
         idf = idf_estimator("tf", "features").fit(counts)
         rows = counts if fit_rows is None else counted(fit_rows)
-        estimators = [
-            logistic(lab, reg=reg, prefix=f"{lab}_", max_iter=TEXT_MAX_ITER, tol=TEXT_TOL) for lab in labels
-        ]
         with persisted(idf.transform(rows).select("features", *labels)) as weighted:
             models = fit_all(estimators, weighted, at_once)
-    return TextModels(PipelineModel(stages=[hashing, idf, *models]), list(labels))
+    return PipelineModel(stages=[hashing, idf, *models])
 
 
 def saved_or_fitted(path: str, train: DataFrame, labels: list[str] = LABELS) -> TextModels:
@@ -198,29 +213,39 @@ def score_comments(
     text: str = "comment_text",
     file_format: str = "parquet",
     quarantine_path: str | None = None,
+    partitions: int | None = None,
+    at_once: int = 2,
 ) -> DataFrame:
     """Score every complete test comment per label and write one row per id.
 
+    The output is a keyed table (see ``sifter.operators.upsert``): a later run to
+    the same path replaces the scores of its ids and keeps those of others, also
+    after a run that was stopped.  Returns the current scores.
+
     Both inputs hold the ``id`` and ``text`` columns, the training one also the
     labels, all as text.  Rejected training rows go to a new folder under
     ``quarantine_path`` (default: beside the output).  ``file_format`` is that of
-    the inputs (see ``read_table``) and of the output.
+    the inputs (see ``read_table``) and of the output.  For ``partitions`` and
+    ``at_once`` see ``fit_text_models``.
     """
     labels = list(labels)
     raw_train = as_comments(read_table(spark, train_path, [id, text, *labels], file_format), id, text, labels)
     raw_test = as_comments(read_table(spark, test_path, [id, text], file_format), id, text)
     quarantine_path = quarantine_path or output_path.rstrip("/") + "_quarantine"
     train_rejects(raw_train, labels).write.parquet(f"{quarantine_path}/run={uuid.uuid4().hex}")
-    scores = one_score_per_id(fit_text_models(clean_train(raw_train, labels), labels), complete_rows(raw_test))
+    models = fit_text_models(clean_train(raw_train, labels), labels, partitions=partitions, at_once=at_once)
+    scores = one_score_per_id(models, complete_rows(raw_test))
+    load = time.time_ns()
     if file_format == "parquet":
-        scores.write.parquet(output_path)
-        return spark.read.parquet(output_path)
-    write_csv(scores, output_path)
-    read_back = read_table(spark, output_path, ["id", *labels], file_format)
-    return float_labels(read_back, labels)
+        write_load(scores, output_path, load)
+        return read_current(spark, output_path, ["id"])
+    write_csv(scores, load_folder(output_path, load))
+    return float_labels(current_rows(read_table(spark, output_path, ["id", *labels], file_format), ["id"]), labels)
 
 
-def score_unlabelled(documents: DataFrame, id: str, text: str, labels: Sequence[str]) -> DataFrame:
+def score_unlabelled(
+    documents: DataFrame, id: str, text: str, labels: Sequence[str], partitions: int | None = None, at_once: int = 2
+) -> DataFrame:
     """Learn labels from the rows that have them all and score the other rows.
 
     Labels are 0 or 1; rows without text take no part.
@@ -229,7 +254,8 @@ def score_unlabelled(documents: DataFrame, id: str, text: str, labels: Sequence[
     rows = documents.select(id, F.col(text).alias("comment_text"), *labels).where(F.col(text).isNotNull())
     labelled = reduce(Column.__and__, [F.coalesce(F.col(lab).isin(0, 1), F.lit(False)) for lab in labels])
     train = float_labels(rows.where(labelled), list(labels))
-    return fit_text_models(train, list(labels)).score(rows.where(~labelled).drop(*labels), [id])
+    models = fit_text_models(train, list(labels), partitions=partitions, at_once=at_once)
+    return models.score(rows.where(~labelled).drop(*labels), [id])
 
 
 def document_label_scoring(spark: SparkSession, tables: str) -> DataFrame:
@@ -405,9 +431,8 @@ def softplus(x: Column) -> Column:
     return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
 
 
-def log_loss_expr(label: str, raw_prediction: str) -> Column:
-    """Mean natural-log loss from the margin, exact for saturated models."""
-    m = margin(raw_prediction)
+def log_loss_expr(label: str, m: Column) -> Column:
+    """Mean natural-log loss from the margin ``m``, exact for saturated models."""
     return F.avg(F.when(F.col(label) == 1, softplus(-m)).otherwise(softplus(m)))
 
 
@@ -418,7 +443,7 @@ def label_models(spark: SparkSession, tables: str) -> DataFrame:
     scored = models.transform(train)
     wide = scored.agg(
         F.count(F.lit(1)).alias("rows"),
-        *[log_loss_expr(lab, f"{lab}_rawPrediction").alias(lab) for lab in LABELS],
+        *[log_loss_expr(lab, margin(f"{lab}_rawPrediction")).alias(lab) for lab in LABELS],
     )
     rows = F.array(
         *[
@@ -482,6 +507,48 @@ def holdout_auc(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def compare_penalties(
+    train: DataFrame,
+    held_out: DataFrame,
+    labels: Sequence[str] = LABELS,
+    penalties: Sequence[float] = PENALTIES,
+    partitions: int | None = None,
+    at_once: int = 2,
+) -> DataFrame:
+    """(label, penalty, log_loss, auc, chosen): each label's model under each L2 penalty, on held-out rows.
+
+    ``chosen`` marks a label's lowest log-loss; of equals, the larger penalty.
+    A label with one class in ``train`` has no model to choose.
+    """
+    positives = train.agg(F.count("*").alias("rows"), *[F.sum(lab).alias(lab) for lab in labels]).first()
+    usable = [lab for lab in labels if 0 < (positives[lab] or 0) < positives["rows"]]
+    trials = [(lab, penalty, f"{lab}_{i}_") for lab in usable for i, penalty in enumerate(penalties)]
+    estimators = [
+        logistic(lab, reg=penalty, prefix=prefix, max_iter=TEXT_MAX_ITER, tol=TEXT_TOL) for lab, penalty, prefix in trials
+    ]
+    found = {}
+    if trials:
+        pipeline = fit_on_text(train, usable, estimators, partitions=partitions, at_once=at_once)
+        margins = [margin(f"{prefix}rawPrediction").alias(f"{prefix}margin") for *_, prefix in trials]
+        with persisted(pipeline.transform(with_tokens(held_out)).select(*usable, *margins)) as scored:
+            losses = scored.agg(*[log_loss_expr(lab, F.col(f"{p}margin")).alias(p) for lab, _, p in trials]).first()
+            found = {(lab, penalty): (losses[p], roc_auc(scored, lab, f"{p}margin")) for lab, penalty, p in trials}
+    rows = []
+    for lab in labels:
+        measured = [(found[lab, p][0], -p) for p in penalties if found.get((lab, p), (None,))[0] is not None]
+        best = -min(measured)[1] if measured else None
+        rows += [(lab, float(p), *found.get((lab, p), (None, None)), p == best) for p in penalties]
+    return train.sparkSession.createDataFrame(
+        rows, "label string, penalty double, log_loss double, auc double, chosen boolean"
+    )
+
+
+def penalty_selection(spark: SparkSession, tables: str) -> DataFrame:
+    """Which L2 penalty serves each toxicity model best on comments that it has not seen."""
+    rows = clean_train(read_train(spark, _tables(tables)[0])).withColumn("is_train", in_training(F.col("id")))
+    return compare_penalties(*train_test_split(rows, "is_train"))
+
+
 # --- SQL over named tables ---------------------------------------------------------
 
 VALID_LABELS_QUERY = "SELECT * FROM train WHERE " + " AND ".join(f"{lab} IN ('0', '1')" for lab in LABELS)

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.functions.draws import joined_key
@@ -25,7 +26,7 @@ from sifter.operators.features import assemble_features
 from sifter.operators.metrics import accuracy_expr, binned_roc_auc, roc_auc, threshold_metrics
 from sifter.operators.models import decision_tree, logistic, positive_probability, random_forest
 from sifter.operators.partitioning import dealt, persisted
-from sifter.operators.sampling import in_training, train_test_split
+from sifter.operators.sampling import fold_of, in_training, train_test_split
 from sifter.operators.selection import (
     backward_elimination,
     elimination_rounds,
@@ -58,15 +59,20 @@ def clean_study(
     outcome: str = OUTCOME,
     unused: Sequence[str] = UNUSED,
     with_split: bool = False,
+    folds: int = 0,
 ) -> DataFrame:
-    """The features and ``label`` as floats; with ``with_split`` also ``is_train``.
+    """The features and ``label`` as floats; with ``with_split`` also ``is_train``, with ``folds`` also ``fold``.
 
-    Columns other than ``unused`` must be complete.  The split draws from the
-    row's raw values, all columns joined by '|' with null as empty.
+    Columns other than ``unused`` must be complete.  Splits and folds draw from
+    the row's raw values, all columns joined by '|' with null as empty.
     """
     require_columns(raw, [*features, outcome])
     kept = [c for c in raw.columns if c not in unused]
-    split = {"is_train": in_training(joined_key(raw.columns), TRAIN_FRACTION)} if with_split else {}
+    split: dict[str, Column] = {}
+    if with_split:
+        split["is_train"] = in_training(joined_key(raw.columns), TRAIN_FRACTION)
+    if folds:
+        split["fold"] = fold_of(joined_key(raw.columns), folds)
     numeric = [*features, outcome]
     rows = sentinel_to_null(raw.withColumns(split), SENTINEL, kept)
     return parse_complete_rows(rows, numeric, kept).select(*features, F.col(outcome).alias("label"), *split)
@@ -165,9 +171,11 @@ def measure_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 1
 
 # --- GLM and elimination -------------------------------------------------------
 
-def clean_rows(spark: SparkSession, tables: str, with_split: bool = False) -> DataFrame:
+def clean_rows(
+    spark: SparkSession, tables: str, with_split: bool = False, folds: int = 0, partitions: int | None = None
+) -> DataFrame:
     """Clean rows, dealt out for the fits that read them again and again."""
-    return dealt(clean_study(read_heart(spark, _table(tables)), with_split=with_split))
+    return dealt(clean_study(read_heart(spark, _table(tables)), with_split=with_split, folds=folds), partitions)
 
 
 def glm_coefficient_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,7 +205,17 @@ def score_holdout(clean: DataFrame, features: Sequence[str]) -> DataFrame:
 
     Adds ``probability`` and ``prediction`` to the held-out rows of ``clean``.
     """
-    train, test = train_test_split(clean, "is_train")
+    return score_rows(*train_test_split(clean, "is_train"), features)
+
+
+def score_rows(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Fit an unpenalised logistic model on ``train`` and score ``test``.
+
+    Without features everybody gets the share of positive rows in ``train``.
+    """
+    if not features:
+        share = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
+        return test.withColumns({"probability": share, "prediction": (share > 0.5).cast("double")})
     with persisted(assemble_features(train, features).select("features", "label")) as rows:
         model = logistic("label", reg=0.0).fit(rows)
     scored = model.transform(assemble_features(test, features))
@@ -226,6 +244,12 @@ def surviving_features(clean: DataFrame, features: Sequence[str]) -> list[str]:
     return result.survivors
 
 
+def varying(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that are not constant; none if the label is."""
+    found = rows.agg(*[(F.min(c) < F.max(c)).alias(c) for c in [*features, "label"]]).first()
+    return [c for c in features if found[c]] if found["label"] else []
+
+
 def select_and_sweep(
     spark: SparkSession,
     input_path: str,
@@ -234,15 +258,76 @@ def select_and_sweep(
     unused: Sequence[str] = UNUSED,
     columns: Sequence[str] = HEART_COLUMNS,
     file_format: str = "parquet",
+    select_on: str = "all",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Eliminate features on all clean rows, then report held-out metrics at five thresholds.
+    """Eliminate features, then report held-out metrics at five thresholds.
 
-    ``columns`` are those of the input, a file or a folder of files.
+    Features are selected on ``all`` clean rows or on those that ``train`` the
+    model; only the latter leaves the held-out rows unseen.  ``columns`` are those
+    of the input, a file or a folder of files.  For ``partitions`` see
+    ``fit_partitions``.
     """
+    if select_on not in ("all", "train"):
+        raise ValueError(f"select_on is 'all' or 'train', not {select_on!r}")
     raw = read_table(spark, input_path, list(columns), file_format)
-    with persisted(dealt(clean_study(raw, features, outcome, unused, with_split=True))) as clean:
-        scored = score_holdout(clean, surviving_features(clean, features))
-        return threshold_metrics(scored, "label", "probability")
+    with persisted(dealt(clean_study(raw, features, outcome, unused, with_split=True), partitions)) as clean:
+        rows = clean if select_on == "all" else clean.where("is_train")
+        return threshold_metrics(score_holdout(clean, surviving_features(rows, features)), "label", "probability")
+
+
+METRICS = "threshold double, accuracy double, auc double, specificity double, sensitivity double"
+
+
+def compare_selections(clean: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Held-out metrics with features selected on all rows and on training rows only.
+
+    ``clean`` is kept in memory by the caller.  Features that are constant among
+    training rows take no part.
+    """
+    train, test = train_test_split(clean, "is_train")
+    usable = varying(train, features)
+    found = []
+    for name, rows in (("all", clean), ("train", train)):
+        chosen = backward_elimination(rows, usable).survivors
+        metrics = threshold_metrics(score_rows(train, test, chosen), "label", "probability")
+        found += [(name, chosen, *row) for row in metrics.collect()]  # one row per threshold
+    return clean.sparkSession.createDataFrame(found, f"selection string, features array<string>, {METRICS}").select(
+        "selection", "threshold", "features", "accuracy", "auc", "specificity", "sensitivity"
+    )
+
+
+def train_only_selection(spark: SparkSession, tables: str) -> DataFrame:
+    """How much it flatters the held-out metrics that features are selected on held-out rows as well."""
+    with persisted(clean_rows(spark, tables, with_split=True)) as clean:
+        return compare_selections(clean, FEATURES)
+
+
+def cross_validate(clean: DataFrame, features: Sequence[str], folds: int, at_once: int = 2) -> DataFrame:
+    """Held-out metrics of each fold, with features selected and the model fitted on the other folds.
+
+    ``clean`` has ``fold`` and is kept in memory by the caller; ``at_once`` folds
+    are worked on at a time.  Features that are constant in the other folds take
+    no part in theirs.
+    """
+
+    def measure(fold: int) -> list[tuple]:
+        train, test = clean.where(F.col("fold") != fold), clean.where(F.col("fold") == fold)
+        chosen = backward_elimination(train, varying(train, features)).survivors
+        metrics = threshold_metrics(score_rows(train, test, chosen), "label", "probability")
+        return [(fold, test.count(), chosen, *row) for row in metrics.collect()]  # one row per threshold
+
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        found = [row for rows in pool.map(measure, range(1, folds + 1)) for row in rows]
+    return clean.sparkSession.createDataFrame(found, f"fold int, rows bigint, features array<string>, {METRICS}").select(
+        "fold", "threshold", "rows", "features", "accuracy", "auc", "specificity", "sensitivity"
+    )
+
+
+def risk_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the held-out metrics of the whole procedure, selection included, can be trusted."""
+    with persisted(clean_rows(spark, tables, folds=5)) as clean:
+        return cross_validate(clean, FEATURES, folds=5)
 
 
 def risk_selection_sweep(spark: SparkSession, tables: str) -> DataFrame:
@@ -259,7 +344,8 @@ def risk_scoring(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compare_on_split(
-    raw: DataFrame, numeric: Sequence[str], label: str, unused: Sequence[str] = UNUSED, seed: int = 42
+    raw: DataFrame, numeric: Sequence[str], label: str, unused: Sequence[str] = UNUSED, seed: int = 42,
+    partitions: int | None = None,
 ) -> DataFrame:
     """(model, split, rows, accuracy, auc) of a logistic model, a tree and a forest on the same rows."""
     estimators = {
@@ -269,7 +355,7 @@ def compare_on_split(
     }
     clean = assemble_features(clean_study(raw, numeric, label, unused, with_split=True), list(numeric))
     found = []
-    with persisted(dealt(clean.select("features", "label", "is_train"))) as rows:
+    with persisted(dealt(clean.select("features", "label", "is_train"), partitions)) as rows:
         for name, estimator in estimators.items():
             model = estimator.fit(rows.where("is_train"))
             scored = model.transform(rows).withColumn("p", positive_probability("probability", "double"))

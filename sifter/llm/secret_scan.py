@@ -2,10 +2,13 @@
 
 A rule's regex is turned into a Boolean query over trigrams: any match must
 hold all trigrams of one of the rule's literal alternatives.  The trigrams of
-all rules form a small vocabulary.  Each text is indexed by one bit per trigram
-of it, a rule's postings are intersected by AND on that bit column, and only
-texts that remain are searched with the regex.  A rule whose matches need not
-hold any trigram is searched for in every text.
+all rules form a small vocabulary, and an inverted index lists the texts that
+hold each of them.  A rule's postings are intersected, and only texts that
+remain are searched with the regex.  A rule whose matches need not hold any
+trigram is searched for in every text.
+
+Texts are known by a hash in the index.  Two texts with the same hash only cost
+a search for nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from sifter.llm import tables
 #: Stands for text that a regex leaves open, between literals.
 OPEN = "\0"
 MOST_ALTERNATIVES = 64
+#: Candidates of some 100 bytes each, in memory, that are sent to all executors.  More are joined by a shuffle.
+MOST_SENT = 500_000
 
 
 @dataclass(frozen=True)
@@ -128,37 +133,45 @@ def of_rule(spans: Column, place: int) -> Column:
     return F.filter(spans, lambda s: s["rule"] == place)
 
 
+def postings(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """An inverted index: ``trigram`` and ``text_key`` (a hash) of each text that holds it, in any case."""
+    lowered = texts.select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("lower_text"))
+    held = [F.when(F.contains("lower_text", F.lit(trigram)), F.lit(trigram)) for trigram in vocabulary]
+    return lowered.select("text_key", F.explode(F.array_compact(F.array(*held))).alias("trigram"))
+
+
+def candidates(index: DataFrame, queries: Sequence[list[frozenset[str]] | None]) -> DataFrame:
+    """The places of the ``rules`` that each text in the index may match; texts without one are left out."""
+    held = index.groupBy("text_key").agg(F.collect_set("trigram").alias("trigrams"))  # of the vocabulary
+    found = []
+    for place, query in enumerate(queries):
+        fits = F.lit(False)
+        for alternative in query or ():
+            needed = F.array(*[F.lit(trigram) for trigram in sorted(alternative)])
+            fits = fits | (F.size(F.array_except(needed, "trigrams")) == 0)
+        found.append(F.when(fits, F.lit(place)))
+    return held.select("text_key", F.array_compact(F.array(*found)).alias("rules")).where(F.size("rules") > 0)
+
+
 def find_secrets(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``secrets``: all spans (start, place of the rule, end), sorted.
 
-    ``texts`` has a ``text`` without nulls; other columns pass through.
-    Positions count characters, ends are exclusive.
+    ``texts`` has a ``text`` without nulls; other columns pass through, and an
+    old ``secrets`` is replaced.  Positions count characters, ends are exclusive.
     """
-    queries = {rule.kind: trigram_query(rule.regex) for rule in rules}
-    vocabulary = sorted({t for query in queries.values() for held in query or () for t in held})
-    if len(vocabulary) > 63:
-        raise ValueError(f"the rules need {len(vocabulary)} trigrams; 63 fit the index")
-    bit = {trigram: 1 << i for i, trigram in enumerate(vocabulary)}
-    indexed = texts.withColumn("lower_text", F.lower("text"))
-    posted = F.lit(0).cast("long")
-    for trigram, value in bit.items():
-        posted = posted.bitwiseOR(
-            F.when(F.contains("lower_text", F.lit(trigram)), F.lit(value).cast("long")).otherwise(F.lit(0).cast("long"))
-        )
-    indexed = indexed.withColumn("posted", posted).drop("lower_text")
-
+    queries = [trigram_query(rule.regex) for rule in rules]
+    vocabulary = sorted({t for query in queries for held in query or () for t in held})
+    chosen = tables.stored(candidates(postings(texts, vocabulary), queries), "secret_scan")
+    if chosen.count() <= MOST_SENT:
+        chosen = F.broadcast(chosen)
+    rows = texts.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("text_key")).join(chosen, "text_key", "left")
     none = F.array().cast("array<struct<start:int,end:int>>")
     found = []
     for place, rule in enumerate(rules):
-        if queries[rule.kind] is None:
-            candidate = F.col("text").rlike(rule.regex)
-        else:
-            candidate = F.lit(False)
-            for held in queries[rule.kind]:
-                mask = F.lit(sum(bit[t] for t in held)).cast("long")
-                candidate = candidate | (F.col("posted").bitwiseAND(mask) == mask)
-        found.append(named(F.when(candidate, matches(F.col("text"), rule)).otherwise(none), place))
-    return indexed.withColumn("secrets", F.sort_array(F.concat(*found))).drop("posted")
+        search = F.array_contains("rules", place) if queries[place] is not None else F.col("text").rlike(rule.regex)
+        found.append(named(F.when(search, matches(F.col("text"), rule)).otherwise(none), place))
+    kept = [F.col("row")[name].alias(name) for name in texts.columns if name != "secrets"]
+    return rows.select(*kept, F.sort_array(F.concat(*found)).alias("secrets"))
 
 
 def written(spans: Column, rules: Sequence[Rule]) -> Column:

@@ -21,18 +21,24 @@ CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 2048
 #: Queries whose dense score arrays are held at once.
 QUERIES_AT_ONCE = 64
-#: Components beyond this have no exact score in 64 bits.
-LARGEST = 2**25
+#: Components up to this size are whole 64-bit numbers.
+LARGEST = 2**62
 
 FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
-    """floor(scale * x) for every component, or null if the vector can't take part."""
+    """floor(scale * x) for every component, or null if one is null or not finite.
+
+    A component that doesn't fit in 64 bits raises an error.
+    """
     doubles = vector.cast("array<double>")
     # A comparison with null is null, and NaN is larger than any number.
-    usable = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < LARGEST, F.lit(False)))
-    return F.when(usable, F.transform(doubles, lambda x: F.floor(x * scale).cast("int")))
+    finite = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    too_large = F.raise_error(F.lit(f"a scaled vector component exceeds {LARGEST}")).cast("long")
+    return F.when(
+        finite, F.transform(doubles, lambda x: F.when(F.abs(x * scale) < LARGEST, F.floor(x * scale)).otherwise(too_large))
+    )
 
 
 def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -47,6 +53,13 @@ def longest(vectors: np.ndarray) -> float:
     return float(np.sqrt(np.square(vectors, dtype=float).sum(axis=1).max(initial=0)))
 
 
+def in_64_bits(scores: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit numbers; an error if one doesn't fit."""
+    if scores.dtype == object and any(abs(score) >= 2**63 for score in scores):
+        raise OverflowError("a score does not fit in 64 bits")
+    return scores.astype(np.int64)
+
+
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's k best candidates of one block; ties go to the smaller id."""
     if queries.empty or candidates.empty:
@@ -57,7 +70,7 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     weights, asked = as_matrix(candidates["vector"], width), as_matrix(queries["vector"], width)
     # No sum of products exceeds the product of the lengths, so short numbers do for short vectors.
     largest = longest(weights) * longest(asked)
-    kind = np.int16 if largest < 2**15 - 1 else np.int32 if largest < 2**31 - 1 else np.int64
+    kind = next((kind for kind in (np.int16, np.int32, np.int64) if largest < 0.999 * np.iinfo(kind).max), object)
     postings = [np.flatnonzero(weights[:, term]) for term in range(width)]
     weights, asked = np.asfortranarray(weights, kind), asked.astype(kind)
     query_ids, found = queries["query_id"].to_numpy(), []
@@ -82,7 +95,7 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
                 chosen = np.concatenate([better, tied[: k - len(better)]])
             else:
                 chosen = np.arange(len(column))
-            found.append((np.full(len(chosen), query), ids[open_to[chosen]], column[chosen].astype(np.int64)))
+            found.append((np.full(len(chosen), query), ids[open_to[chosen]], in_64_bits(column[chosen])))
     columns = [np.concatenate(part) for part in zip(*found, strict=True)]
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
@@ -96,10 +109,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's k highest inner products with all other rows.
 
-    ``vectors`` has ``vec_id`` and ``vector`` (array<int>); rows with a null in
+    ``vectors`` has ``vec_id`` and ``vector`` (whole numbers); rows with a null in
     either take no part.  Missing components of shorter vectors count as zero.
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller id
-    and queries with fewer than k candidates return them all.
+    and queries with fewer than k candidates return them all.  Scores are exact;
+    one among a query's best that doesn't fit in 64 bits raises an error.
     """
     rows = tables.stored(
         vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").select(

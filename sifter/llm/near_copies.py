@@ -18,14 +18,14 @@ Only small rows are shuffled for 1 and 2; shingles are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.llm import tables
+from sifter.llm import tables, tokenizing
 from sifter.llm.bag_minhash import PLACES, scrambled, shingles, signatures
 from sifter.llm.components import connected_components
 
@@ -35,42 +35,47 @@ BANDS = PLACES // PLACES_PER_BAND
 #: Of 100 one-bit samples of two signatures, 10 differ on average at a similarity
 #: of 0.8, with a standard deviation of 3, and 50 for unrelated texts.
 MOST_DIFFERING_BITS = 24
-CHARACTERS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 500_000
 #: More than rounding can change in a number of shingles.
 ROUNDING = 1e-6
 
 SIGNED = "bands array<long>, sketch_1 long, sketch_2 long"
 
 
-def in_portions(texts: pd.Series) -> list[list[str]]:
-    """Texts in order, cut into lists of bounded length in characters; a longer text stands alone."""
-    start = (texts.str.len().cumsum() - 1).clip(lower=0) // CHARACTERS_AT_ONCE
-    return [own.to_list() for _, own in texts.groupby(start, sort=False)]
+def in_portions(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts in order, cut into lists of bounded length in bytes; a longer text stands alone."""
+    for part in tokenizing.in_portions(pa.RecordBatch.from_arrays([texts], ["text"]), "text", BYTES_AT_ONCE):
+        yield part["text"].to_pylist()
 
 
-def bands_and_sketch(texts: list[str]) -> pd.DataFrame:
+def in_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Numbers in a row as lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values.view(np.int64)))
+
+
+def bands_and_sketch(texts: list[str]) -> pa.StructArray:
     """Band keys and one bit of each place of the signatures; no bands for texts without words."""
     places, sizes = signatures(texts)
     mixed = scrambled(places.view(np.uint32).astype(np.uint64) + np.arange(PLACES, dtype=np.uint64))
-    keys = scrambled(mixed.reshape(len(texts), BANDS, PLACES_PER_BAND).sum(axis=2, dtype=np.uint64)).view(np.int64)
+    keys = scrambled(mixed.reshape(len(texts), BANDS, PLACES_PER_BAND).sum(axis=2, dtype=np.uint64))
     bits = (mixed & np.uint64(1)) << (np.arange(PLACES, dtype=np.uint64) % np.uint64(PLACES // 2))
     halves = bits.reshape(len(texts), 2, PLACES // 2).sum(axis=2, dtype=np.uint64).view(np.int64)
-    held = [own if size else own[:0] for own, size in zip(keys, sizes, strict=True)]
-    return pd.DataFrame({"bands": held, "sketch_1": halves[:, 0], "sketch_2": halves[:, 1]})
+    held = sizes > 0
+    bands = in_lists(keys[held].reshape(-1), BANDS * held)
+    return pa.StructArray.from_arrays([bands, pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["bands", "sketch_1", "sketch_2"])
 
 
-def sign(texts: pd.Series) -> pd.DataFrame:
+def sign(texts: pa.Array) -> pa.Array:
     """Bands and sketches of a column of texts."""
-    found = [bands_and_sketch(own) for own in in_portions(texts)]
-    return pd.concat(found, ignore_index=True) if found else bands_and_sketch([])
+    return pa.concat_arrays([bands_and_sketch(own) for own in in_portions(texts)] or [bands_and_sketch([])])
 
 
-def numbered_shingles(texts: pd.Series) -> pd.Series:
+def numbered_shingles(texts: pa.Array) -> pa.Array:
     """Each text's shingles as distinct numbers: the n-th occurrence of one differs from the others.
 
     So the overlap of two multisets is the overlap of two sets of numbers.
     """
-    found = []
+    found = [in_lists(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for own in in_portions(texts):
         text, shingle = shingles(own)
         order = np.lexsort((shingle, text))
@@ -79,9 +84,9 @@ def numbered_shingles(texts: pd.Series) -> pd.Series:
         new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
         place = np.arange(len(text))
         occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
-        numbers = scrambled(shingle + occurrence.astype(np.uint64)).view(np.int64)
-        found += np.split(numbers, np.searchsorted(text, np.arange(1, len(own))))
-    return pd.Series(found, dtype=object)
+        numbers = scrambled(shingle + occurrence.astype(np.uint64))
+        found.append(in_lists(numbers, np.bincount(text, minlength=len(own))))
+    return pa.concat_arrays(found)
 
 
 def differing_bits(left: str, right: str) -> Column:
@@ -171,7 +176,7 @@ def text_classes(texts: DataFrame, signed: DataFrame, similarity: float, keep: C
     close = differing_bits("m", "h") <= MOST_DIFFERING_BITS
     to_hub = (F.col("m.bucket") == F.col("h.bucket")) & (F.col("m.node") != F.col("h.node")) & close
     pairs = members.alias("m").join(hubs.alias("h"), to_hub).select(F.col("m.node").alias("a"), F.col("h.node").alias("b"))
-    shingled = F.pandas_udf(numbered_shingles, "array<long>")
+    shingled = F.arrow_udf(numbered_shingles, "array<long>")
     contents = keep(
         texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).select(
             "node", shingled("text").alias("shingles")
@@ -205,7 +210,7 @@ def find_near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     with tables.scratch(documents.sparkSession, "near_copies") as keep:
         texts = documents.select("doc_id", tables.whole_text().alias("text")).withColumn("node", F.xxhash64("text"))
-        rows = keep(texts.withColumn("signed", F.pandas_udf(sign, SIGNED)("text")).select("doc_id", "node", "signed.*"))
+        rows = keep(texts.withColumn("signed", F.arrow_udf(sign, SIGNED)("text")).select("doc_id", "node", "signed.*"))
         distinct = rows.dropDuplicates(["node"]).drop("doc_id")
         classes = text_classes(texts.select("node", "text"), distinct, similarity, keep)
         placed = tables.stored(

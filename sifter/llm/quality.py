@@ -113,7 +113,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DO
 
 
 def quality_score(model: Discriminant, text: Column) -> Column:
-    """Probability that a text is of good quality, from its statistics alone."""
+    """Probability that a text, not null, is of good quality, from its statistics alone."""
 
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(len(texts), -1)))

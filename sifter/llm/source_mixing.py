@@ -67,8 +67,8 @@ def mix_sources(
     """Say how much of each row a mix of its sources takes.
 
     ``rows`` has ``doc_id``, ``source`` (null is a source of its own) and
-    ``size``; other columns pass through.  Adds ``source_size``, ``target`` and
-    ``taken``: the size units taken from the row, repeats counted.  The taken
+    ``size``; other columns pass through.  Adds (or replaces) ``source_size``,
+    ``target`` and ``taken``: the size units taken from the row, repeats counted.  The taken
     sizes of a source sum to its rounded target exactly, so the last row may be
     taken in part.  Rows of size 0 are taken 0 times; rows that agree in id and
     size are interchangeable.  An empty table gives an empty result.
@@ -78,7 +78,11 @@ def mix_sources(
     slices = max(1, -(-rows.count() // rows_per_slice))
     part = F.shiftright(F.shiftright(key, 32) * F.lit(slices), 31)
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
-    rows = rows.withColumns({"mix_source": name, "mix_key": key, "mix_slice": part})
+    kept = F.struct(*[name for name in rows.columns if name not in ("source_size", "target", "taken")])
+    rows = rows.select(
+        kept.alias("row"), "doc_id", "source", "size",
+        name.alias("mix_source"), key.alias("mix_key"), part.alias("mix_slice"),
+    )
 
     by_slice = rows.groupBy("mix_source", "mix_slice", "source").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(
@@ -103,7 +107,7 @@ def mix_sources(
     return (
         rows.join(by_slice, ["mix_source", "mix_slice"])
         .withColumn("taken", (F.col("size") * epochs + last).cast("long"))
-        .drop("mix_source", "mix_slice", "mix_key", "slices_before")
+        .select("row.*", "source_size", "target", "taken")
     )
 
 

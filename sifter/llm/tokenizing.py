@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words in each of the two halves of their memory.
-WORDS_REMEMBERED = 250_000
+WORDS_REMEMBERED = 200_000
 #: Bytes of text that are encoded at a time; a longer text is encoded alone.
 BYTES_AT_ONCE = 4_000_000
 ID = np.dtype("<u4")

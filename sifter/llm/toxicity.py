@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -109,13 +110,14 @@ def describe(text: str, codes: WordCodes) -> list[float]:
 def with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the feature vector of ``text``, as ``features``."""
 
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = WordCodes(lexicon.code)
         for texts in batches:
-            yield pd.Series([describe(text, codes) for text in texts], dtype=object)
+            # One text at a time becomes a Python string.
+            yield pa.array([describe(text.as_py(), codes) for text in texts], pa.list_(pa.float64()))
 
-    features.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return rows.withColumn("features", array_to_vector(F.pandas_udf(features, "array<double>")("text")))
+    features.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return rows.withColumn("features", array_to_vector(F.arrow_udf(features, "array<double>")("text")))
 
 
 def learn_beginnings(examples: DataFrame, most: int = MOST_LEARNED) -> frozenset[str]:
@@ -166,16 +168,19 @@ class ToxicityModel:
     share: float
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that ``text`` is toxic.  Other columns pass through."""
+        """Add ``score``, the probability that ``text``, which has no nulls, is toxic.
+
+        Other columns pass through; an old ``score`` is replaced.
+        """
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.share))
-        ranked = margin(self.trees, with_features(rows, self.lexicon))
+        kept = [F.col("row")[name].alias(name) for name in rows.columns if name != "score"]
+        ranked = margin(self.trees, with_features(rows.select(F.struct("*").alias("row"), "text"), self.lexicon))
         # A small part of the trees' own probability keeps the order of texts that calibration ties.
         own = F.lit(1.0) / (1 + F.exp(-2 * F.col("margin")))
         return (
             self.calibration.transform(ranked)
-            .withColumn("score", 0.99 * F.col("calibrated") + 0.01 * own)
-            .drop("features", "margin", "calibrated")
+            .select(*kept, (0.99 * F.col("calibrated") + 0.01 * own).alias("score"))
         )
 
 

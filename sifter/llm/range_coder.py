@@ -2,10 +2,12 @@
 
 Ids are cut into blocks.  Each block starts with empty predictors, so it can be
 read on its own.  Two predictors remember which id last followed the previous
-id, and the previous two; a third gives every id a chance by the number of its
-binary digits, as frequent ids are small.  The chances are mixed by how often
-each predictor was right of late, and the mixture drives an arithmetic coder.
-All blocks of a batch take each step together, as columns of NumPy arrays.
+id, and the previous two.  A third knows how often each id came so far; it is
+brought up to date whenever the block has doubled.  Ids that are new to a block
+get a chance by the number of their binary digits, as frequent ids are small.
+The chances are mixed by how often each predictor was right of late, and the
+mixture drives an arithmetic coder.  All blocks of a batch take each step
+together, as columns of NumPy arrays.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ CONTEXTS_1, CONTEXTS_2 = 2**9, 2**10
 #: How fast chances follow what is seen, as a power of two.
 PACE = U(5)
 #: Chance units that each class has at least, so that every id keeps a part of the range.
-LEAST = 192
+LEAST = 640
 STEPS_BETWEEN_SPREADS = 32
+#: Ids of a block after which they are counted for the first time; a power of two.
+FIRST_COUNT = 64
 
 
 class Mixture:
@@ -41,6 +45,10 @@ class Mixture:
         self.last, self.before_last = np.zeros(blocks, U), np.zeros(blocks, U)
         # Shares of 2**16, kept between 1/64 and 7/8.
         self.right_1, self.right_2 = np.full(blocks, 2**13, U), np.full(blocks, 2**13, U)
+        # Of ids that the two did not foresee: the share that came before, kept below 3/4.
+        self.right_0 = np.full(blocks, 2**15, U)
+        self.came = np.zeros((BLOCK, blocks), np.uint32)
+        self.counted = 0
         self.columns = np.arange(blocks)
         self.blocks, self.steps = blocks, 0
         self.seen = np.ones((CLASSES, blocks), np.int64)
@@ -53,6 +61,27 @@ class Mixture:
         np.cumsum(self.seen * spare // self.seen.sum(axis=0) + LEAST, axis=0, out=self.begins[1:])
         self.begins[-1] = 2**16
 
+    def count(self) -> None:
+        """Sort each block's ids so far; an id's frequency is the length of its run."""
+        self.counted = n = self.steps
+        self.sorted = np.sort(self.came[:n], axis=0)
+        change = self.sorted[1:] != self.sorted[:-1]
+        place, edge = np.arange(n, dtype=np.int32)[:, None], np.ones((1, self.blocks), bool)
+        self.first = np.maximum.accumulate(np.where(np.concatenate([edge, change]), place, 0), axis=0)
+        last = np.where(np.concatenate([change, edge]), place, n)
+        self.runs = np.minimum.accumulate(last[::-1], axis=0)[::-1] - self.first + 1
+
+    def frequency(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the run of each id begins in its block's sorted ids, and how long it is; 0 if it never came."""
+        place, half = np.zeros(self.blocks, np.int64), self.counted // 2
+        ids, held = ids.astype(np.uint32), self.sorted.reshape(-1)
+        while half:
+            place += half * (held.take((place + (half - 1)) * self.blocks + self.columns) < ids)
+            half //= 2
+        place += held.take(place * self.blocks + self.columns) < ids
+        at = np.minimum(place, self.counted - 1) * self.blocks + self.columns
+        return place.view(U), (self.runs.reshape(-1).take(at) * (held.take(at) == ids)).astype(U)
+
     def look_up(self) -> None:
         """Find the predictions for the next id and their shares of the range."""
         mixed = self.last * U(0x9E3779B97F4A7C15)
@@ -62,7 +91,13 @@ class Mixture:
         self.share_2 = self.right_2 << U(16)
         self.share_1 = (U(2**16) - self.right_2) * self.right_1
         self.open_from = self.share_2 + self.share_1
-        self.unit = (U(2**32) - self.open_from) >> U(16)
+        self.known_unit = np.zeros(self.blocks, U)
+        self.new_from = self.open_from
+        if self.counted:
+            open_range = U(2**32) - self.open_from
+            self.known_unit = ((open_range >> U(16)) * self.right_0) >> U(self.counted.bit_length() - 1)
+            self.new_from = self.open_from + self.known_unit * U(self.counted)
+        self.unit = (U(2**32) - self.new_from) >> U(16)
 
     def part_of(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each class begins in the open range, and the width of one of its ids."""
@@ -72,29 +107,45 @@ class Mixture:
         width = (self.unit * (begins.take(at + self.blocks) - begin).view(U)) >> DIGITS[classes]
         return self.unit * begin.view(U), width
 
-    def interval(self, ids: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each id in the range of 2**32, by the first predictor that has it."""
+    def interval(
+        self, ids: np.ndarray, classes: np.ndarray, came: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of each id in the range of 2**32, by the first predictor that has it.
+
+        ``came`` is what ``frequency`` says of ids that no other predictor has, if that is known.
+        """
         self.hit_2 = self.guess_2 == ids
         self.hit_1 = (self.guess_1 == ids) & ~self.hit_2
         begin, width = self.part_of(classes)
-        start = self.open_from + begin + (ids - SMALLEST[classes]) * width
+        start = self.new_from + begin + (ids - SMALLEST[classes]) * width
+        if self.counted:
+            run, times = came or self.frequency(ids)
+            self.hit_0 = times > 0
+            np.copyto(start, self.open_from + self.known_unit * run, where=self.hit_0)
+            np.copyto(width, self.known_unit * times, where=self.hit_0)
         np.copyto(start, self.share_2, where=self.hit_1)
         np.copyto(width, self.share_1, where=self.hit_1)
         np.copyto(start, U(0), where=self.hit_2)
         np.copyto(width, self.share_2, where=self.hit_2)
         return start, width
 
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The id whose interval holds each value."""
-        beyond = np.maximum(value, self.open_from) - self.open_from
+    def find(self, value: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray] | None]:
+        """The id whose interval holds each value, and the ``frequency`` of those found by it."""
+        beyond = np.maximum(value, self.new_from) - self.new_from
         level = (beyond // self.unit).view(np.int64)
         classes = np.minimum((self.begins[1:] <= level).sum(axis=0), CLASSES - 1)
         begin, width = self.part_of(classes)
+        came = None
         own = np.minimum((beyond - begin) // width, (U(1) << DIGITS[classes]) - U(1))
         ids = own + SMALLEST[classes]
+        if self.counted:
+            place = np.minimum((np.maximum(value, self.open_from) - self.open_from) // self.known_unit, U(self.counted - 1))
+            at, known = place.view(np.int64) * self.blocks + self.columns, value < self.new_from
+            np.copyto(ids, self.sorted.reshape(-1).take(at), where=known)
+            came = self.first.reshape(-1).take(at).astype(U), (self.runs.reshape(-1).take(at) * known).astype(U)
         np.copyto(ids, self.guess_1, where=value < self.open_from)
         np.copyto(ids, self.guess_2, where=value < self.share_2)
-        return ids
+        return ids, came
 
     def learn(self, ids: np.ndarray, classes: np.ndarray) -> None:
         """Take in the id that came."""
@@ -103,8 +154,17 @@ class Mixture:
         most, least = U(2**16 - 2**13), U(2**10)
         self.right_2 += (self.hit_2 * (most - least) + least >> PACE) - (self.right_2 >> PACE)
         self.right_1 += (self.hit_1 * (most - least) + least >> PACE) - (self.right_1 >> PACE)
-        self.seen.reshape(-1)[classes * self.blocks + self.columns] += 1
+        new = np.ones(self.blocks, bool)
+        if self.counted:
+            unforeseen = ~(self.hit_1 | self.hit_2)
+            change = (self.hit_0 * U(2**16 - 2**14 - 2**10) + least >> PACE) - (self.right_0 >> PACE)
+            self.right_0 += change * unforeseen
+            new = unforeseen & ~self.hit_0
+        self.seen.reshape(-1)[classes * self.blocks + self.columns] += new
+        self.came[self.steps] = ids
         self.steps += 1
+        if self.steps >= FIRST_COUNT and self.steps & (self.steps - 1) == 0 and self.steps < BLOCK:
+            self.count()
         if self.steps % STEPS_BETWEEN_SPREADS == 0:
             self.spread()
         self.before_last, self.last = self.last, ids
@@ -183,9 +243,9 @@ def decode(blocks: list[bytes], n_ids: int) -> np.ndarray:
     for step in steps:
         model.look_up()
         unit = width >> TOTAL_BITS
-        ids = model.find((value - low) // unit)
+        ids, came = model.find((value - low) // unit)
         classes = CLASS[ids]
-        start, part = model.interval(ids, classes)
+        start, part = model.interval(ids, classes, came)
         low = low + unit * start
         width = unit * part
         model.learn(ids, classes)

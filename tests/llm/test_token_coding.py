@@ -76,3 +76,15 @@ def test_blocks_are_independent_and_repetition_is_short():
 def test_too_large_ids_are_refused():
     with pytest.raises(ValueError, match="below"):
         range_coder.encode(np.array([range_coder.ID_LIMIT], np.uint32))
+
+
+def test_frequent_ids_are_short():
+    # Ids without any order, so that only their frequencies help: 4.4 bits each, and what new ones cost.
+    draw = np.random.default_rng(3)
+    names = draw.choice(range_coder.ID_LIMIT, 200, replace=False)
+    chances = 1 / np.arange(1, 201) ** 1.5
+    chances /= chances.sum()
+    ids = draw.choice(names, 8 * range_coder.BLOCK, p=chances).astype(np.uint32)
+    blocks = range_coder.encode(ids)
+    assert (range_coder.decode(blocks, len(ids)) == ids).all()
+    assert 8 * sum(map(len, blocks)) / len(ids) < -(chances * np.log2(chances)).sum() + 2

@@ -6,14 +6,18 @@ bits per text, built once as the snapshot never changes.  The texts of a new
 batch are first grouped among themselves.  Those that the filters have never
 seen are new; the others may be known and are compared with the exact buckets
 by the SHA-256 and length of their bytes.  Texts themselves are never shuffled.
+
+Snapshots can be saved: ``add_new_documents`` screens a batch with the filters
+of all earlier ones and adds its new texts as another snapshot.
 """
 
 from __future__ import annotations
 
-
+import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,9 +202,58 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_copies(documents, newer_half(documents))
 
 
+def save_snapshot(buckets: DataFrame, path: str, texts_per_filter: int = TEXTS_PER_FILTER) -> None:
+    """Add distinct texts, as from ``grouped``, and filters over them to the saved snapshots at ``path``.
+
+    The filters come last: without them a snapshot doesn't count, so a run that
+    was stopped can be run again.
+    """
+    name = f"snapshot=s-{uuid.uuid4().hex}"
+    buckets.write.parquet(f"{path}/buckets/{name}")
+    saved = buckets.sparkSession.read.schema(buckets.schema).parquet(f"{path}/buckets/{name}")
+    parts = max(1, -(-saved.count() // texts_per_filter))
+    snapshot_filters(saved, parts).withColumn("parts", F.lit(parts)).write.parquet(f"{path}/filters/{name}")
+
+
+def unseen(batch: DataFrame, path: str, texts_per_filter: int = TEXTS_PER_FILTER) -> DataFrame:
+    """The texts of ``batch``, as from ``grouped``, that no saved snapshot at ``path`` has."""
+    spark = batch.sparkSession
+    try:
+        filters = spark.read.schema(f"{FILTER_SCHEMA}, parts int, snapshot string").parquet(f"{path}/filters")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return batch
+    buckets = spark.read.schema("sha256 binary, n_bytes int, snapshot string").parquet(f"{path}/buckets")
+    for snapshot, parts in filters.select("snapshot", "parts").distinct().collect():  # a row per snapshot
+        shares = max(1, -(-batch.count() // (parts * texts_per_filter)))
+        own = F.col("snapshot") == snapshot
+        screened = tables.stored(screen(batch, filters.where(own).drop("parts", "snapshot"), parts, shares), "exact_copies")
+        new = screened.where("known").join(buckets.where(own), ["sha256", "n_bytes"], "left_anti")
+        batch = tables.stored(screened.where("not known").unionByName(new).drop("known"), "exact_copies")
+    return batch
+
+
+def add_new_documents(documents: DataFrame, path: str, texts_per_filter: int = TEXTS_PER_FILTER) -> DataFrame:
+    """One document of each text that no earlier batch had, with the columns of ``documents``.
+
+    ``path`` holds the texts of earlier batches as saved snapshots; the new ones
+    are added to it.  Every batch costs a pass over the digests of later ones, so
+    many small batches are better saved together.
+    """
+    batch = grouped(digests(documents, F.lit(True)))
+    new = tables.stored(unseen(tables.stored(batch, "exact_copies"), path, texts_per_filter), "exact_copies")
+    save_snapshot(new, path, texts_per_filter)
+    return rows_of(documents, new.select(F.lower(F.hex("sha256")).alias("text_sha256"), F.col("last_id").alias("doc_id")))
+
+
 def without_copies(documents: DataFrame) -> DataFrame:
     """The documents that stay, with the columns of ``documents``: one of each distinct text."""
-    kept = find_copies(documents, newer_half(documents)).where("kept")
+    return rows_of(documents, find_copies(documents, newer_half(documents)).where("kept"))
+
+
+def rows_of(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each text_sha256 and doc_id in ``kept``."""
     row_key = F.concat_ws(":", "text_sha256", "doc_id")
     rows = documents.select(
         F.struct("*").alias("document"), "doc_id", F.sha2(tables.whole_text(), 256).alias("text_sha256")

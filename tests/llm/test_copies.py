@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sifter.llm import exact_copies, near_copies, tables
 from sifter.llm.bag_minhash import signatures
 from sifter.llm.components import connected_components
+from sifter.session import run_folder
 
 
 def test_a_filter_holds_its_keys_and_few_others():
@@ -45,6 +46,22 @@ def test_one_row_of_each_text_stays(spark):
     assert sorted(texts) == sorted({r["text"] or "" for r in documents.collect()})
 
 
+def test_saved_snapshots_screen_later_batches(spark):
+    documents = odd_documents(spark)
+    path = f"{run_folder(spark, 'test')}/snapshots"
+    seen: set[str] = set()
+    for turn, batch in enumerate(("doc_id < 40", "doc_id >= 20 OR doc_id IS NULL", "true")):
+        rows = documents.where(batch)
+        found = exact_copies.add_new_documents(rows, path, texts_per_filter=16)
+        assert found.columns == documents.columns
+        texts = [r["text"] or "" for r in found.collect()]
+        assert sorted(texts) == sorted({r["text"] or "" for r in rows.collect()} - seen)
+        seen |= set(texts)
+        # What a run leaves that was stopped before its filters were written.
+        exact_copies.grouped(exact_copies.digests(documents, F.lit(True))).write.parquet(f"{path}/buckets/snapshot=s-{turn}")
+    assert exact_copies.add_new_documents(no_documents(spark), path).count() == 0
+
+
 def overlap(a: str, b: str) -> float:
     def counted(text: str) -> Counter:
         words = text.lower().split()

@@ -103,7 +103,7 @@ def test_holdout_metrics_equal_a_newton_fit(spark, sf001):
     for row in heart.threshold_sweep(spark, sf001).collect():
         assert row["accuracy"] == pytest.approx(((p > row["threshold"]) == y).mean(), abs=0.006)
         assert row["auc"] == pytest.approx(wins, abs=0.002)
-    assert heart.roc_auc_binned(spark, sf001).first()["auc"] == pytest.approx(wins, abs=0.005)
+    assert heart.roc_auc_binned(spark, sf001).first()["auc"] == pytest.approx(wins, abs=0.001)
 
 
 def test_a_forest_does_not_depend_on_how_rows_arrive(spark, sf001):
@@ -168,4 +168,4 @@ def test_reports_agree_with_plain_counts(spark, sf001, sf0001):
         comments.read_test(spark, f"{sf001}/comment_test.parquet").select("comment_text")
     )
     tokens = {t for r in comments.with_tokens(texts.where("comment_text IS NOT NULL")).select("tokens").collect() for t in r[0]}
-    assert comments.vocabulary_size_approx(spark, sf001).first()[0] == pytest.approx(len(tokens), rel=0.04)
+    assert comments.vocabulary_size_approx(spark, sf001).first()[0] == pytest.approx(len(tokens), rel=0.03)

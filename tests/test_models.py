@@ -8,7 +8,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from sifter.operators.models import random_forest
+from sifter.operators.models import fit_all, random_forest
 from sifter.operators.partitioning import dealt, persisted
 from sifter.operators.selection import backward_elimination, coefficient_rows, glm_fit
 from sifter.plans import census, comments, heart
@@ -63,6 +63,22 @@ def test_multilabel_scoring_is_one_pass_without_python(spark, sf0001):
     assert all(0.0 <= r[lab] <= 1.0 for r in rows for lab in comments.LABELS)
 
 
+class PartitionCount:
+    """An estimator whose model is the number of partitions that it reads."""
+
+    def fit(self, train) -> int:
+        return train.rdd.getNumPartitions()
+
+
+def test_fits_that_run_together_share_the_cores(spark):
+    train = spark.range(400).repartition(40)
+    cores = spark.sparkContext.defaultParallelism
+    assert fit_all([PartitionCount()] * 3, train, at_once=2) == [cores // 2] * 3
+    assert fit_all([PartitionCount()], train, at_once=2) == [cores]
+    assert fit_all([PartitionCount()] * 2, spark.range(0, 400, 1, 1), at_once=2) == [1, 1]
+    assert fit_all([], train) == []
+
+
 def test_scoring_job_keeps_one_row_per_id(spark, sf0001):
     out = comments.toxic_comment_scoring(spark, sf0001)
     assert out.count() == out.select("id").distinct().count()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sifter.operators.joins import join_scores
 from sifter.operators.models import logistic
 from sifter.operators.features import assemble_features
+from sifter.operators.partitioning import persisted
 from sifter.plans import census, comments, heart
 from sifter.session import run_folder
 
@@ -144,6 +145,18 @@ def test_census_classes_of_each_table_are_classes_of_the_model(spark, sf0001):
         assert found[name]["accuracy"] == pytest.approx((predicted == labels).mean(), abs=2.5 / len(labels))
 
 
+def test_the_per_table_model_keeps_no_text_in_its_training_rows(spark, sf0001, monkeypatch):
+    kept = []
+
+    def noted(df):
+        kept.append(df.columns)
+        return persisted(df)
+
+    monkeypatch.setattr(census, "persisted", noted)
+    assert census.income_linear_per_table(spark, sf0001).count() == 2
+    assert kept[-1] == ["features", "label"]
+
+
 def test_the_label_query_keeps_what_the_checks_keep(spark, sf0001):
     found = comments.label_filter_sql(spark, sf0001).toPandas()
     raw = spark.read.parquet(f"{sf0001}/comment_train.parquet").toPandas()

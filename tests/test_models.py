@@ -8,7 +8,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from sifter.operators.models import fit_all, random_forest
+from sifter.operators.models import fit_all, fits_at_once, random_forest, worthwhile_partitions
 from sifter.operators.partitioning import dealt, persisted
 from sifter.operators.selection import backward_elimination, coefficient_rows, glm_fit
 from sifter.plans import census, comments, heart
@@ -79,6 +79,21 @@ def test_fits_that_run_together_share_the_cores(spark):
     assert fit_all([], train) == []
 
 
+def test_small_tables_get_few_partitions_and_more_fits_together(spark):
+    assert [worthwhile_partitions(n, width=1000) for n in (0, 8000, 8001, 80_000)] == [1, 1, 2, 10]
+    assert [fits_at_once(n, cores=12) for n in (1, 4, 6, 500)] == [4, 3, 2, 2]
+    assert fit_all([PartitionCount()] * 3, spark.range(400).repartition(40), at_once=2, partitions=1) == [1] * 3
+
+
+def test_text_models_of_a_small_table_read_one_partition_each(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(comments, "fit_all", lambda estimators, train, *how: asked.append(how) or [])
+    train = spark.createDataFrame([("a b", 1.0), ("b c", 0.0)], "comment_text string, toxic double")
+    comments.fit_on_text(train, ["toxic"], [])
+    comments.fit_on_text(train, ["toxic"], [], at_once=3)
+    assert asked == [(fits_at_once(1, spark.sparkContext.defaultParallelism), 1), (3, 1)]
+
+
 def test_scoring_job_keeps_one_row_per_id(spark, sf0001):
     out = comments.toxic_comment_scoring(spark, sf0001)
     assert out.count() == out.select("id").distinct().count()

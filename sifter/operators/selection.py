@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.operators.features import assemble_features
+from sifter.operators.models import fitted
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -42,7 +43,7 @@ def glm_fit(df: DataFrame, features: list[str], label: str = "label") -> General
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", labelCol=label, featuresCol="features", maxIter=50, tol=1e-10
     )
-    model = glm.fit(data)
+    model = fitted(glm, data)
     try:
         model.summary.coefficientStandardErrors
     except (PySparkException, Py4JError) as error:

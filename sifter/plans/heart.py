@@ -24,7 +24,7 @@ from sifter.functions.parsing import NUMBER_PATTERN, trim_space
 from sifter.operators.cleaning import parse_complete_rows, require_columns, sentinel_to_null
 from sifter.operators.features import assemble_features
 from sifter.operators.metrics import accuracy_expr, binned_roc_auc, roc_auc, threshold_metrics
-from sifter.operators.models import decision_tree, logistic, positive_probability, random_forest
+from sifter.operators.models import decision_tree, fitted, logistic, positive_probability, random_forest
 from sifter.operators.partitioning import dealt, persisted
 from sifter.operators.sampling import fold_of, in_training, train_test_split
 from sifter.operators.selection import (
@@ -217,7 +217,7 @@ def score_rows(train: DataFrame, test: DataFrame, features: Sequence[str]) -> Da
         share = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
         return test.withColumns({"probability": share, "prediction": (share > 0.5).cast("double")})
     with persisted(assemble_features(train, features).select("features", "label")) as rows:
-        model = logistic("label", reg=0.0).fit(rows)
+        model = fitted(logistic("label", reg=0.0), rows)
     scored = model.transform(assemble_features(test, features))
     return scored.withColumn("probability", positive_probability("probability", "double"))
 
@@ -357,7 +357,7 @@ def compare_on_split(
     found = []
     with persisted(dealt(clean.select("features", "label", "is_train"), partitions)) as rows:
         for name, estimator in estimators.items():
-            model = estimator.fit(rows.where("is_train"))
+            model = fitted(estimator, rows.where("is_train"))
             scored = model.transform(rows).withColumn("p", positive_probability("probability", "double"))
             for split, own in (("train", scored.where("is_train")), ("test", scored.where("not is_train"))):
                 predicted = F.when(F.col("p") > 0.5, 1.0).otherwise(0.0)

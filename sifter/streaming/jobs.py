@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sifter.operators.models import logistic
+from sifter.operators.models import fitted, logistic
 from sifter.operators.upsert import read_current
 from sifter.plans import census
 from sifter.plans.comments import clean_train, read_train, saved_or_fitted
@@ -53,7 +53,7 @@ def comment_score_stream(spark: SparkSession, tables: str) -> DataFrame:
 def census_test_stream_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "census_stream_accuracy")
     with census.prepared(*census.clean_pair(spark, tables)) as (coding, train, _):
-        model = logistic("label", reg=0.0).fit(train)
+        model = fitted(logistic("label", reg=0.0), train)
     drain(
         census_accuracy_stream(
             spark, coding, model, table_path(tables, "census_test"), f"{out}/totals", f"{out}/checkpoint"

@@ -7,8 +7,9 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
-from sifter.operators.models import fit_all, fits_at_once, random_forest, worthwhile_partitions
+from sifter.operators.models import fit_all, fits_at_once, fitted, random_forest, worthwhile_partitions
 from sifter.operators.partitioning import dealt, persisted
 from sifter.operators.selection import backward_elimination, coefficient_rows, glm_fit
 from sifter.plans import census, comments, heart
@@ -79,6 +80,16 @@ def test_fits_that_run_together_share_the_cores(spark):
     assert fit_all([], train) == []
 
 
+class PartitionsOfLogistic(PartitionCount, LogisticRegression):
+    """The same for an estimator with a linear solver."""
+
+
+def test_linear_solvers_read_one_partition_per_core_and_others_all(spark):
+    train = spark.range(400).repartition(40)
+    assert fitted(PartitionsOfLogistic(), train) == spark.sparkContext.defaultParallelism
+    assert fitted(PartitionCount(), train) == 40
+
+
 def test_small_tables_get_few_partitions_and_more_fits_together(spark):
     assert [worthwhile_partitions(n, width=1000) for n in (0, 8000, 8001, 80_000)] == [1, 1, 2, 10]
     assert [fits_at_once(n, cores=12) for n in (1, 4, 6, 500)] == [4, 3, 2, 2]

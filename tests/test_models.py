@@ -105,6 +105,15 @@ def test_text_models_of_a_small_table_read_one_partition_each(spark, monkeypatch
     assert asked == [(fits_at_once(1, spark.sparkContext.defaultParallelism), 1), (3, 1)]
 
 
+def test_gradients_of_text_models_are_shuffled_only_where_the_rows_outweigh_them(spark, monkeypatch):
+    assert [worthwhile_partitions(n, width=1000, per_weight=400) for n in (400_000, 400_001, 4_000_000)] == [1, 2, 10]
+    asked = []
+    monkeypatch.setattr(comments, "fit_all", lambda estimators, train, at_once, partitions: asked.append(partitions) or [])
+    train = spark.createDataFrame([("a b c d e f g h", 1.0)] * 100, "comment_text string, toxic double")
+    comments.fit_on_text(train, ["toxic"], [], num_features=16)
+    assert asked == [1]
+
+
 def test_scoring_job_keeps_one_row_per_id(spark, sf0001):
     out = comments.toxic_comment_scoring(spark, sf0001)
     assert out.count() == out.select("id").distinct().count()

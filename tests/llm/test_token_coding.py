@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -73,6 +75,20 @@ def test_blocks_are_independent_and_repetition_is_short():
     assert sum(map(len, blocks)) < len(ids) / 4
 
 
+def test_predictions_found_by_sorting_equal_those_of_a_plain_loop():
+    ids = np.random.default_rng(5).integers(0, 40, (2, range_coder.BLOCK)).astype(np.uint32)
+    places = ids[::-1] % 7
+    right, (smaller, equal) = range_coder.came_last(places, ids), range_coder.frequencies(ids)
+    for block in range(2):
+        last, counted = {}, []
+        for step, (place, own) in enumerate(zip(places[block].tolist(), ids[block].tolist(), strict=True)):
+            if step >= range_coder.FIRST_COUNT and step & (step - 1) == 0:
+                counted = sorted(ids[block, :step].tolist())
+            assert right[block, step] == (last.get(place) == own)
+            assert (smaller[block, step], equal[block, step]) == (bisect_left(counted, own), counted.count(own))
+            last[place] = own
+
+
 def test_too_large_ids_are_refused():
     with pytest.raises(ValueError, match="below"):
         range_coder.encode(np.array([range_coder.ID_LIMIT], np.uint32))
